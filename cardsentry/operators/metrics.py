@@ -73,7 +73,7 @@ def score_steps(scored: DataFrame, group_cols, ranges: int = 256) -> DataFrame:
     totals = steps.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     cum = cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
     # One row per group: as many rows as models (or splits) being graded.
-    return cum.join(F.broadcast(totals), g, "left") if g else cum.crossJoin(F.broadcast(totals))
+    return cum.join(F.broadcast(totals), g, "left")
 
 
 def area_measures(steps: DataFrame, group_cols) -> DataFrame:

@@ -34,6 +34,9 @@ def running_totals(
     unless ``descending``), then by ``tie_cols`` ascending.
     """
     g = list(group_cols)
+    if not g:
+        df = df.withColumn("_all", F.lit(0))
+        g = ["_all"]
     fractions = [i / ranges for i in range(1, ranges)]
     bounds = df.groupBy(*g).agg(F.percentile_approx(order_col, fractions, 10_000).alias("_q"))
     n_groups = bounds.count()
@@ -43,7 +46,7 @@ def running_totals(
         rng = F.size(F.filter("_q", lambda b: b > v))
     else:
         rng = F.size(F.filter("_q", lambda b: b <= v))
-    ranged = (df.join(bounds, g, "left") if g else df.crossJoin(bounds)).withColumn(
+    ranged = df.join(bounds, g, "left").withColumn(
         "_r", F.coalesce(rng, F.lit(0))
     ).drop("_q")
     totals = ranged.groupBy(*g, "_r").agg(*[F.sum(c).alias(f"_t_{c}") for c in values])
@@ -55,4 +58,4 @@ def running_totals(
     out = ranged.join(offsets, g + ["_r"], "left")
     for c in values:
         out = out.withColumn(f"{prefix}{c}", F.sum(c).over(upto) + F.col(f"_o_{c}"))
-    return out.drop("_r", *[f"_o_{c}" for c in values])
+    return out.drop("_r", "_all", *[f"_o_{c}" for c in values])
