@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators.prefix import running_totals
+from cardsentry.session import ship_package
 
 
 def exact_quantiles(long: DataFrame, group_cols, value_col: str, qs) -> DataFrame:
@@ -53,6 +54,7 @@ def smallest_distinct(df: DataFrame, key_cols, n: int, descending=()) -> DataFra
     key, however many, never gather in one task, and nothing but the keys
     is shuffled. Keys listed in ``descending`` are ordered largest first.
     """
+    ship_package(df.sparkSession)
     keys = list(key_cols)
     schema = df.select(*keys).schema
     desc = set(descending)

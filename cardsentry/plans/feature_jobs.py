@@ -48,20 +48,22 @@ def build_features_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     return fe.build_baseline(read_distinct_payments(spark, base_dir))
 
 
-def feature_rows_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each payment's serving features as one JSON object (dummies as members of value 1)."""
-    feats = serving_features(spark, base_dir)
-    cols = fe.serving_feature_columns(SETTINGS)
+def feature_json_column(feats: DataFrame, settings: fe.FeatureSettings = SETTINGS):
+    """One JSON object per row: every serving feature, plus each dummies key with value 1."""
+    cols = fe.serving_feature_columns(settings)
     numbers = F.to_json(F.struct(*[F.col(c) for c in cols]))
     dummies = F.to_json(F.col("dummies"))
-    # Join the two JSON objects: '{a..}' + '{d..}' -> '{a.., d..}'.
-    merged = F.when(
+    # Join the two objects: '{a..}' and '{d..}' give '{a..,d..}'.
+    return F.when(
         F.size("dummies") > 0,
-        F.concat(F.expr("substring(_n, 1, length(_n) - 1)"), F.lit(","), F.expr("substring(_d, 2)")),
-    ).otherwise(F.col("_n"))
-    return feats.select("transaction_id", numbers.alias("_n"), dummies.alias("_d"), "dummies").select(
-        "transaction_id", merged.alias("features_json")
-    )
+        F.concat(F.substring(numbers, 1, F.length(numbers) - 1), F.lit(","), F.substring(dummies, 2, 1 << 30)),
+    ).otherwise(numbers)
+
+
+def feature_rows_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each payment's serving features as one JSON object (dummies as members of value 1)."""
+    feats = serving_features(spark, base_dir)
+    return feats.select("transaction_id", feature_json_column(feats).alias("features_json"))
 
 
 def local_time_features(spark: SparkSession, base_dir: str) -> DataFrame:

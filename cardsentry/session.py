@@ -63,3 +63,29 @@ def local_session(app: str = "cardsentry", cores: str = "*", partitions: int = 8
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Operators that run Python on executors (Arrow batch functions) pickle
+    references to this package's functions. When the package is not
+    installed on the executors, a zip of it is added to the SparkContext
+    once, and Spark distributes it with the job.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_cardsentry_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_dir = tempfile.mkdtemp(prefix="cardsentry-pkg-")
+    zip_path = os.path.join(zip_dir, "cardsentry.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(zip_path)
+    sc._cardsentry_shipped = True
