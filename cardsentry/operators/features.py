@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions import risk
 from cardsentry.functions.time import epoch_micros, local_wall_clock, night_flag, parse_instant, weekday_monday0
-from cardsentry.operators.history import history_features, window_column_name
+from cardsentry.operators.history import history_features, lone_history, window_column_name
 from cardsentry.sources.schemas import CATEGORICAL_COLUMNS
 from cardsentry.sources.tables import nan_to_null, require_columns
 
@@ -113,7 +113,7 @@ def dummies_map(columns=CATEGORICAL_COLUMNS) -> Column:
     return F.map_from_entries(F.filter(entries, lambda e: e["k"].isNotNull()))
 
 
-def _core(df: DataFrame, settings: FeatureSettings, with_labels: bool) -> DataFrame:
+def _core(df: DataFrame, settings: FeatureSettings, with_labels: bool, alone: bool = False) -> DataFrame:
     require_columns(df, ["transaction_id", "user_id", "transaction_time"], "payments")
     if with_labels:
         require_columns(df, ["is_fraud"], "payments")
@@ -122,20 +122,23 @@ def _core(df: DataFrame, settings: FeatureSettings, with_labels: bool) -> DataFr
     local = local_time_columns(F.col("_ts"), F.col("country"))
     flags = risk_columns(settings.new_account_days)
     enriched = parsed.withColumns({**local, **flags, "dummies": dummies_map(settings.categorical_columns)})
+    if alone:
+        return lone_history(enriched, settings.rolling_windows, with_labels=with_labels)
     return history_features(
         enriched, settings.rolling_windows, with_labels=with_labels, segment_rows=settings.segment_rows
     )
 
 
-def build_serving(df: DataFrame, settings: FeatureSettings = FeatureSettings(), keep=()) -> DataFrame:
+def build_serving(df: DataFrame, settings: FeatureSettings = FeatureSettings(), keep=(), alone: bool = False) -> DataFrame:
     """Serving features: one row per input row (one per ``transaction_id``).
 
     ``is_fraud`` is carried through unchanged when present; every feature
     that is NULL, NaN or infinite becomes 0. ``keep`` names extra input
-    columns to carry along unchanged (such as ``batch_id``).
+    columns to carry along unchanged (such as ``batch_id``). With ``alone``
+    each row is featurised as the only payment on record (no history).
     """
     labelled = "is_fraud" in df.columns
-    core = _core(df, settings, with_labels=False)
+    core = _core(df, settings, with_labels=False, alone=alone)
     ids = ["transaction_id", "user_id"] + (["is_fraud"] if labelled else [])
     feats = serving_feature_columns(settings)
     return core.select(

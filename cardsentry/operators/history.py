@@ -268,3 +268,30 @@ def _complete_segments(
             F.when(F.col(f"_c_{spec}").isNull(), F.lit(0)).otherwise(F.col("_off_valid") - F.col(f"_c_{spec}")),
         )
     return out
+
+
+def lone_history(df: DataFrame, windows=("24h", "7d", "30d"), with_labels: bool = False) -> DataFrame:
+    """The history columns of rows scored as if each were the only payment on record.
+
+    No earlier row exists, so the columns are constants and no shuffle is
+    needed: no past mean, no change since a previous payment, a channel
+    change (the first payment counts as one), no elapsed time, no recent
+    payments.
+    """
+    out = df.withColumns({
+        "avg_amount_user_past": F.lit(None).cast("double"),
+        "amount_diff_user_avg_past": F.lit(None).cast("double"),
+        "amount_delta_prev": F.lit(0.0),
+        "channel_changed": F.lit(1),
+        "time_since_last_raw": F.lit(None).cast("double"),
+        "time_since_last": F.lit(0.0),
+        "user_tx_count": F.lit(0).cast("bigint"),
+        "transaction_count_cum": F.lit(1).cast("bigint"),
+        **{window_column_name(w): F.lit(0).cast("bigint") for w in windows},
+    })
+    if with_labels:
+        out = out.withColumns({
+            "user_fraud_count": F.lit(0).cast("bigint"), "user_has_fraud_history": F.lit(0),
+            "user_fraud_rate": F.lit(0.0),
+        })
+    return out
