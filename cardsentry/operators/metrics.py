@@ -58,20 +58,21 @@ def rate_columns(tp="tp", fp="fp", fn="fn", tn="tn") -> dict:
     }
 
 
-def score_steps(scored: DataFrame, group_cols, ranges: int = 256) -> DataFrame:
+def score_steps(scored: DataFrame, group_cols, ranges: int = 256, few_groups: bool = True) -> DataFrame:
     """One row per group and distinct score, by descending score.
 
     Columns: ``pos``/``neg`` rows at that score, ``tp``/``fp`` rows with a
-    score at least that high, and the group's totals ``P``/``N``.
+    score at least that high, ``k`` the step number (1 = highest score), and
+    the group's totals ``P``/``N`` and step count ``m``.
     """
     g = list(group_cols)
     steps = scored.groupBy(*g, "score").agg(
         F.sum(F.col("is_fraud").cast("long")).alias("pos"),
         F.sum((1 - F.col("is_fraud")).cast("long")).alias("neg"),
-    )
-    cum = running_totals(steps, g, "score", ["pos", "neg"], descending=True, ranges=ranges)
-    totals = steps.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    cum = cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
+    ).withColumn("one", F.lit(1))
+    cum = running_totals(steps, g, "score", ["pos", "neg", "one"], descending=True, ranges=ranges, few_groups=few_groups)
+    totals = steps.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("one").alias("m"))
+    cum = cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp").withColumnRenamed("cum_one", "k").drop("one")
     # One row per group: as many rows as models (or splits) being graded.
     return cum.join(F.broadcast(totals), g, "left")
 
@@ -91,23 +92,22 @@ def area_measures(steps: DataFrame, group_cols) -> DataFrame:
     )
 
 
-def roc_points(steps: DataFrame, group_cols, ranges: int = 256) -> DataFrame:
+def roc_points(steps: DataFrame, group_cols, ranges: int = 256, few_groups: bool = True) -> DataFrame:
     """ROC points: (0, 0) then each distinct score, dropping interior points whose
-    step in true and false positives equals the next one's."""
+    step in true and false positives equals the next one's.
+
+    ``steps`` should be materialised (it is read three times). The next
+    step is found by joining on the step number, since a lead() over a whole
+    group would be one window partition per group.
+    """
     g = list(group_cols)
-    # The next step's counts in descending score: a lead() over the group
-    # would be one partition per group, so number the steps and join each
-    # to the one numbered after it instead.
-    ranked = running_totals(steps.withColumn("_one", F.lit(1)), g, "score", ["_one"], descending=True, ranges=ranges, prefix="k_")
-    ranked = ranked.withColumnRenamed("k__one", "k").drop("_one")
-    nxt = ranked.select(*g, (F.col("k") - 1).alias("k"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
-    m = ranked.groupBy(*g).agg(F.max("k").alias("m"))
-    joined = ranked.join(nxt, g + ["k"], "left").join(F.broadcast(m) if g else m, g, "left")
+    nxt = steps.select(*g, (F.col("k") - 1).alias("k"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
+    joined = steps.join(nxt, g + ["k"], "left")
     keep = (F.col("k") == 1) | (F.col("k") == F.col("m")) | ~(
         (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
     )
     kept = joined.filter(keep).withColumn("_one", F.lit(1))
-    numbered = running_totals(kept, g, "score", ["_one"], descending=True, ranges=ranges, prefix="pt_")
+    numbered = running_totals(kept, g, "score", ["_one"], descending=True, ranges=ranges, prefix="pt_", few_groups=few_groups)
     points = numbered.select(
         *g,
         F.col("pt__one").cast("int").alias("point"),
@@ -115,7 +115,7 @@ def roc_points(steps: DataFrame, group_cols, ranges: int = 256) -> DataFrame:
         F.try_divide(F.col("fp").cast("double"), F.col("N").cast("double")).alias("fpr"),
         F.try_divide(F.col("tp").cast("double"), F.col("P").cast("double")).alias("tpr"),
     )
-    origin = steps.select(*g).distinct().select(
+    origin = steps.filter(F.col("k") == 1).select(
         *g, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
     )

@@ -27,11 +27,14 @@ def running_totals(
     tie_cols=(),
     ranges: int = 256,
     prefix: str = "cum_",
+    few_groups: bool | None = None,
 ) -> DataFrame:
     """Add ``<prefix><v>``: the sum of ``v`` over rows up to and including this one.
 
     Rows are ordered within each group by ``order_col`` (numeric; ascending
-    unless ``descending``), then by ``tie_cols`` ascending.
+    unless ``descending``), then by ``tie_cols`` ascending. ``few_groups``
+    states that the groups are a handful (models, classes, columns), so the
+    per-range tables are broadcast without counting them first.
     """
     g = list(group_cols)
     if not g:
@@ -39,8 +42,8 @@ def running_totals(
         g = ["_all"]
     fractions = [i / ranges for i in range(1, ranges)]
     bounds = df.groupBy(*g).agg(F.percentile_approx(order_col, fractions, 10_000).alias("_q"))
-    n_groups = bounds.count()
-    bounds = F.broadcast(bounds) if n_groups * ranges <= BROADCAST_ROWS else bounds
+    small = True if few_groups or not list(group_cols) else bounds.count() * ranges <= BROADCAST_ROWS
+    bounds = F.broadcast(bounds) if small else bounds
     v = F.col(order_col)
     if descending:
         rng = F.size(F.filter("_q", lambda b: b > v))
@@ -52,7 +55,7 @@ def running_totals(
     totals = ranged.groupBy(*g, "_r").agg(*[F.sum(c).alias(f"_t_{c}") for c in values])
     before = Window.partitionBy(*g).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*g, "_r", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in values])
-    offsets = F.broadcast(offsets) if n_groups * ranges <= BROADCAST_ROWS else offsets
+    offsets = F.broadcast(offsets) if small else offsets
     order = [v.desc() if descending else v.asc()] + [F.col(c).asc() for c in tie_cols]
     upto = Window.partitionBy(*g, "_r").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = ranged.join(offsets, g + ["_r"], "left")

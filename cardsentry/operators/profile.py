@@ -227,20 +227,8 @@ def pearson(x, y):
 
 
 def correlation_matrix(df: DataFrame, columns=None) -> DataFrame:
-    """Pearson r for every ordered pair of columns on pairwise-complete rows, in one pass."""
+    """Pearson r for every ordered pair of columns on pairwise-complete rows."""
+    from cardsentry.operators.correlation import pearson_pairs
+
     cols = columns or numeric_columns(df)
-    d = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
-    aggs, entries = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            aggs += [F.regr_count(d[b], d[a]).alias(f"n_{i}_{j}"), pearson(d[a], d[b]).alias(f"r_{i}_{j}")]
-    one = df.agg(*aggs)
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                    F.col(f"n_{lo}_{hi}").alias("n"), F.col(f"r_{lo}_{hi}").alias("r")))
-    out = one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return out.withColumn("r", F.when(F.col("n") >= 2, F.col("r")))
+    return pearson_pairs(df, {c: F.col(c) for c in cols})

@@ -4,9 +4,9 @@ A model bundle is a row of ``model_registry`` (feature list, threshold,
 feature settings, base margin) and its nodes in ``model_trees``. Trees are
 model-sized, so they are read to the driver once and compiled:
 
-* **Scoring** compiles each tree into nested ``CASE WHEN`` expressions over
-  the model's input columns; the margin is their sum plus the base margin,
-  evaluated by Spark in generated code with no Python per row.
+* **Scoring** compiles the trees into padded node arrays; each Arrow batch
+  walks all its rows down every tree at once with NumPy, so the cost per
+  row is a few array lookups per tree level.
 * **Contributions** (path-dependent TreeSHAP values) use the fact that the
   value of a feature set ``S`` restricted to one leaf is a product over the
   features on that leaf's path: a feature in ``S`` contributes its branch
@@ -138,32 +138,104 @@ def fixed_branch(n: Node, known_features) -> int | None:
     return None
 
 
-def _tree_expr(nodes: dict, node_id: int, value_of, known) -> Column:
-    n = nodes[node_id]
-    if n.is_leaf:
-        return F.lit(float(n.leaf or 0.0))
-    fixed = fixed_branch(n, known)
-    if fixed is not None:
-        return _tree_expr(nodes, fixed, value_of, known)
-    go_left = value_of(n.feature) < F.lit(float(n.split))
-    return F.when(go_left, _tree_expr(nodes, n.left, value_of, known)).otherwise(_tree_expr(nodes, n.right, value_of, known))
+@dataclass
+class CompiledTrees:
+    """Node arrays of every tree, padded to a common size, for vectorised descent."""
+
+    feature: np.ndarray   # trees x nodes; index into the input matrix (d = constant 0 column)
+    split: np.ndarray
+    left: np.ndarray      # -1 at leaves
+    right: np.ndarray
+    value: np.ndarray
+    depth: int
 
 
-def with_margin(features: DataFrame, bundle: ModelBundle, keep=("transaction_id",)) -> DataFrame:
-    """Add ``margin`` and ``fraud_proba`` = sigmoid(margin) for a tree ensemble."""
+def compile_trees(bundle: ModelBundle) -> CompiledTrees:
     idx = {name: i for i, name in enumerate(bundle.feature_columns)}
-    cols = input_columns(features, bundle.feature_columns)
-    staged = features.select(*keep, *[c.alias(f"_f{i}") for i, c in enumerate(cols)])
+    d = len(bundle.feature_columns)
+    ids = sorted(bundle.trees)
+    width = max((max(t) + 1 for t in bundle.trees.values()), default=1)
+    shape = (len(ids), width)
+    feature, split = np.full(shape, d), np.full(shape, np.inf)
+    left, right, value = np.full(shape, -1), np.full(shape, -1), np.zeros(shape)
+    depth = 0
+    for row, tid in enumerate(ids):
+        nodes = bundle.trees[tid]
 
-    def value_of(name):
-        return F.col(f"_f{idx[name]}") if name in idx else F.lit(0.0)
+        def visit(node_id, level):
+            nonlocal depth
+            n = nodes[node_id]
+            depth = max(depth, level)
+            if n.is_leaf:
+                value[row, node_id] = float(n.leaf or 0.0)
+                return
+            left[row, node_id], right[row, node_id] = n.left, n.right
+            fixed = fixed_branch(n, idx)
+            if fixed is not None:
+                # Always the fixed child: compare the constant-0 column with +/-inf.
+                feature[row, node_id], split[row, node_id] = d, (np.inf if fixed == n.left else -np.inf)
+            else:
+                feature[row, node_id], split[row, node_id] = idx[n.feature], float(n.split)
+            visit(n.left, level + 1)
+            visit(n.right, level + 1)
 
-    margin = F.lit(float(bundle.base_margin or 0.0))
-    for tid in sorted(bundle.trees):
-        margin = margin + _tree_expr(bundle.trees[tid], 0, value_of, idx)
-    return staged.select(*keep, margin.alias("margin")).withColumn(
-        "fraud_proba", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
-    )
+        visit(0, 0)
+    return CompiledTrees(feature, split, left, right, value, depth)
+
+
+def tree_margins(x: np.ndarray, trees: CompiledTrees, base_margin: float) -> np.ndarray:
+    """Margin of every row: base margin plus the leaf reached in each tree.
+
+    A row goes left when its value is strictly less than the split value; a
+    missing (NaN) value goes right.
+    """
+    n = x.shape[0]
+    xz = np.concatenate([x, np.zeros((n, 1))], axis=1)
+    rows = np.arange(n)
+    total = np.full(n, float(base_margin))
+    for t in range(trees.feature.shape[0]):
+        node = np.zeros(n, dtype=np.int64)
+        f, s, lft, rgt = trees.feature[t], trees.split[t], trees.left[t], trees.right[t]
+        for _ in range(trees.depth):
+            inner = lft[node] >= 0
+            if not inner.any():
+                break
+            go_left = xz[rows, f[node]] < s[node]
+            node = np.where(inner, np.where(go_left, lft[node], rgt[node]), node)
+        total += trees.value[t][node]
+    return total
+
+
+MARGIN_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("margin", T.DoubleType()),
+])
+
+
+def with_margin(features: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """``transaction_id, margin, fraud_proba`` = sigmoid(margin) for a tree ensemble.
+
+    The compiled node arrays travel with the task; each Arrow batch is
+    scored by walking all rows down each tree at once.
+    """
+    ship_package(features.sparkSession)
+    compiled = compile_trees(bundle)
+    d = len(bundle.feature_columns)
+    base = float(bundle.base_margin or 0.0)
+    inputs = features.select("transaction_id", F.array(*input_columns(features, bundle.feature_columns)).alias("x"))
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            margin = tree_margins(_matrix(batch, d), compiled, base)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(batch.schema.get_field_index("transaction_id")), pa.array(margin)],
+                names=["transaction_id", "margin"],
+            )
+
+    scored = inputs.mapInArrow(run, MARGIN_SCHEMA)
+    return scored.withColumn("fraud_proba", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
 
 
 # ---------------------------------------------------------------- contributions

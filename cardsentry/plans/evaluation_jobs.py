@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import metrics as mt
+from cardsentry.sources.sinks import fresh_output, write_parquet
 from cardsentry.sources.tables import read_distinct_payments, read_table
 
 
@@ -161,7 +162,8 @@ def classification_report(spark: SparkSession, base_dir: str, split: str = "test
 def roc_curve(spark: SparkSession, base_dir: str, split: str = "test") -> DataFrame:
     """ROC points of each model, redundant points dropped, numbered by descending threshold."""
     rows = scored_rows(spark, base_dir, split)
-    return mt.roc_points(mt.score_steps(rows, ["model_name"]), ["model_name"])
+    steps = write_parquet(mt.score_steps(rows, ["model_name"]), fresh_output(spark, "score_steps"))
+    return mt.roc_points(steps, ["model_name"])
 
 
 ROC_STEPS_SQL = f"""

@@ -277,13 +277,14 @@ def label_correlations(features: DataFrame, label: str = "is_fraud", exclude=("t
     if "dummies" in features.columns:
         key_rows = features.select(F.explode(F.map_keys("dummies")).alias("k")).distinct().collect()
         keys = sorted(r["k"] for r in key_rows)
-    y = F.col(label).cast("double")
-    cols = {c: F.col(c).cast("double") for c in numeric}
-    cols.update({k: F.coalesce(F.col("dummies").getItem(k), F.lit(0)).cast("double") for k in keys})
+    from cardsentry.operators.correlation import pearson_pairs
+
+    cols = {c: F.col(c) for c in numeric}
+    cols.update({k: F.coalesce(F.col("dummies").getItem(k), F.lit(0)) for k in keys})
     names = list(cols)
-    one = features.agg(*[pf.pearson(cols[c], y).alias(f"_r{i}") for i, c in enumerate(names)])
-    entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_r{i}").alias("r")) for i, c in enumerate(names)])
-    return one.select(F.explode(entries).alias("e")).select("e.*").filter(F.col("r").isNotNull() & ~F.isnan("r"))
+    cols["__label__"] = F.col(label)
+    pairs = pearson_pairs(features, cols, [(c, "__label__") for c in names])
+    return pairs.select(F.col("column_a").alias("feature"), "r").filter(F.col("r").isNotNull())
 
 
 def top_label_correlations(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:

@@ -53,8 +53,8 @@ def test_known_cells_at_030(spark):
 
 
 def test_curve_ranges_do_not_change_points(spark):
-    steps_a = mt.score_steps(six_rows(spark), ["model_name"], ranges=2)
-    steps_b = mt.score_steps(six_rows(spark), ["model_name"], ranges=64)
+    steps_a = mt.score_steps(six_rows(spark), ["model_name"], ranges=2).cache()
+    steps_b = mt.score_steps(six_rows(spark), ["model_name"], ranges=64).cache()
     a = sorted(tuple(r) for r in mt.roc_points(steps_a, ["model_name"], ranges=2).collect())
     b = sorted(tuple(r) for r in mt.roc_points(steps_b, ["model_name"], ranges=64).collect())
     assert a == b
