@@ -23,7 +23,7 @@ from cardsentry.functions import risk
 from cardsentry.functions.time import epoch_micros, local_wall_clock, night_flag, parse_instant, weekday_monday0
 from cardsentry.operators.history import history_features, lone_history, window_column_name
 from cardsentry.sources.schemas import CATEGORICAL_COLUMNS
-from cardsentry.sources.tables import nan_to_null, require_columns
+from cardsentry.sources.tables import distinct_payments, nan_to_null, require_columns
 
 RAW_NUMERIC = (
     "account_age_days", "total_transactions_user", "avg_amount_user", "amount",
@@ -117,7 +117,8 @@ def _core(df: DataFrame, settings: FeatureSettings, with_labels: bool, alone: bo
     require_columns(df, ["transaction_id", "user_id", "transaction_time"], "payments")
     if with_labels:
         require_columns(df, ["is_fraud"], "payments")
-    parsed = with_parsed_time(df)
+    users = df.select("user_id")
+    parsed = with_parsed_time(distinct_payments(df))
     parsed = parsed.withColumn("amount", nan_to_null(F.col("amount")))
     local = local_time_columns(F.col("_ts"), F.col("country"))
     flags = risk_columns(settings.new_account_days)
@@ -125,12 +126,12 @@ def _core(df: DataFrame, settings: FeatureSettings, with_labels: bool, alone: bo
     if alone:
         return lone_history(enriched, settings.rolling_windows, with_labels=with_labels)
     return history_features(
-        enriched, settings.rolling_windows, with_labels=with_labels, segment_rows=settings.segment_rows
+        enriched, settings.rolling_windows, with_labels=with_labels, segment_rows=settings.segment_rows, users=users
     )
 
 
 def build_serving(df: DataFrame, settings: FeatureSettings = FeatureSettings(), keep=(), alone: bool = False) -> DataFrame:
-    """Serving features: one row per input row (one per ``transaction_id``).
+    """Serving features: one row per ``transaction_id`` (exact repeats collapse).
 
     ``is_fraud`` is carried through unchanged when present; every feature
     that is NULL, NaN or infinite becomes 0. ``keep`` names extra input
@@ -150,7 +151,7 @@ def build_serving(df: DataFrame, settings: FeatureSettings = FeatureSettings(),
 
 
 def build_research(df: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """Research features: serving plus earlier-payment and fraud history."""
+    """Research features (one row per ``transaction_id``): serving plus earlier-payment and fraud history."""
     core = _core(df, settings, with_labels=True).withColumn("time_since_last", F.col("time_since_last_raw"))
     feats = serving_feature_columns(settings)
     cleaned = []
@@ -164,7 +165,7 @@ def build_research(df: DataFrame, settings: FeatureSettings = FeatureSettings())
 def build_baseline(df: DataFrame) -> DataFrame:
     """Baseline model input: raw columns and UTC time parts, gaps kept."""
     require_columns(df, ["transaction_id", "transaction_time", "is_fraud"], "payments")
-    parsed = with_parsed_time(df)
+    parsed = with_parsed_time(distinct_payments(df))
     parts = utc_time_columns(F.col("_ts"))
     return parsed.select(
         "transaction_id", "is_fraud",

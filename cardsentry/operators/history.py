@@ -36,6 +36,12 @@ def _order_key(us: Column) -> Column:
     return F.coalesce(us, F.lit(_NO_TIME))
 
 
+def busiest_user_rows(users: DataFrame) -> int:
+    """Rows of the most active user, from a ``user_id`` column (one cheap aggregate)."""
+    row = users.groupBy("user_id").count().agg(F.max("count").alias("m")).first()
+    return int(row["m"] or 0)
+
+
 def segment_users(df: DataFrame, segment_rows: int, max_segments: int = 128) -> DataFrame:
     """Time boundaries that split each very active user into segments.
 
@@ -79,6 +85,7 @@ def history_features(
     segment_rows: int = 2_000_000,
     max_segments: int = 128,
     broadcast_rows: int = 2_000_000,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Add the user-history columns to ``df``.
 
@@ -101,19 +108,27 @@ def history_features(
     * ``user_tx_count``, ``transaction_count_cum``
     * with labels: ``user_fraud_count``, ``user_has_fraud_history``,
       ``user_fraud_rate``
+
+    ``users`` is an optional ``user_id`` column to size users with (such as
+    the raw table before repeats are collapsed, which Parquet reads as one
+    column); by default ``df`` itself. Splitting a user never changes a
+    value, so an overcount only costs time.
     """
     spark = df.sparkSession
     key = _order_key(F.col("_us"))
     base = df.withColumn("_k", key)
     window_us = [(spec, duration_micros(spec)) for spec in windows]
 
-    segments = segment_users(base, segment_rows, max_segments)
-    n_hot = segments.count()
-    segmented = n_hot > 0
-    # Each split user has at most max_segments segments, so this bounds both
-    # the boundary table and the per-segment summary joined back later.
-    small = n_hot * max_segments <= broadcast_rows
+    sizing = users if users is not None else df.select("user_id")
+    segmented = busiest_user_rows(sizing) > segment_rows
+    if segmented:
+        segments = segment_users(base, segment_rows, max_segments)
+        n_hot = segments.count()
+        segmented = n_hot > 0
     if segmented:
+        # Each split user has at most max_segments segments, so this bounds both
+        # the boundary table and the per-segment summary joined back later.
+        small = n_hot * max_segments <= broadcast_rows
         seg_table = F.broadcast(segments) if small else segments
         base = base.join(seg_table, "user_id", "left").withColumn("_seg", _segment_of(F.col("bounds"), F.col("_k")))
     else:

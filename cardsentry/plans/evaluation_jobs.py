@@ -19,7 +19,8 @@ from cardsentry.sources.tables import read_distinct_payments, read_table
 def logged_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logged scores, one row per model and payment, NULL scores left out."""
     scores = read_table(spark, base_dir, "model_scores").filter(F.col("score").isNotNull())
-    return scores.dropDuplicates(["model_name", "transaction_id"]).drop("scored_at")
+    # Rows equal in (model_name, transaction_id) are copies: distinct() collapses them.
+    return scores.select("model_name", "transaction_id", "split", "score").distinct()
 
 
 def model_thresholds(spark: SparkSession, base_dir: str, threshold: float | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def scored_rows(spark: SparkSession, base_dir: str, split: str | None = "test",
     scores = logged_scores(spark, base_dir)
     if split is not None:
         scores = scores.filter(F.col("split") == split)
-    labels = read_distinct_payments(spark, base_dir).select("transaction_id", "is_fraud")
+    labels = read_table(spark, base_dir, "payments").select("transaction_id", "is_fraud").distinct()
     rows = scores.join(labels, "transaction_id")
     rows = with_threshold(rows, model_thresholds(spark, base_dir, threshold), threshold)
     return rows.withColumn("pred", mt.decision(F.col("score"), F.col("threshold")))
@@ -293,7 +294,7 @@ def top_risky_payments(spark: SparkSession, base_dir: str, model_name: str = "gb
     """The ``k`` highest-scored payments of a model and split, for manual review."""
     scores = logged_scores(spark, base_dir).filter((F.col("model_name") == model_name) & (F.col("split") == split))
     top = scores.orderBy(F.col("score").desc(), F.col("transaction_id").asc()).limit(k)
-    labels = read_distinct_payments(spark, base_dir).select("transaction_id", "is_fraud")
+    labels = read_table(spark, base_dir, "payments").select("transaction_id", "is_fraud").distinct()
     from pyspark.sql import Window
 
     ranked = top.join(labels, "transaction_id", "left")

@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import features as fe
 from cardsentry.operators.encode import OneHotVocabulary
-from cardsentry.operators.history import window_column_name
+from cardsentry.operators.history import history_features, window_column_name
 from cardsentry.plans.sql import PARSED_PAYMENTS, USER_ORDER, ZONE_CASE
 from cardsentry.sources.schemas import CATEGORICAL_COLUMNS
 from cardsentry.sources.sinks import fresh_output, write_parquet
-from cardsentry.sources.tables import read_distinct_payments, read_table
+from cardsentry.sources.tables import distinct_payments, read_distinct_payments, read_table
 
 SETTINGS = fe.FeatureSettings()
 
 
 def serving_features(spark: SparkSession, base_dir: str, settings: fe.FeatureSettings = SETTINGS) -> DataFrame:
     """Serving features of the labelled payments (lazy, not written)."""
-    return fe.build_serving(read_distinct_payments(spark, base_dir), settings)
+    return fe.build_serving(read_table(spark, base_dir, "payments"), settings)
 
 
 def research_features(spark: SparkSession, base_dir: str, settings: fe.FeatureSettings = SETTINGS) -> DataFrame:
     """Research features of the labelled payments (lazy, not written)."""
-    return fe.build_research(read_distinct_payments(spark, base_dir), settings)
+    return fe.build_research(read_table(spark, base_dir, "payments"), settings)
 
 
 def build_features_serving(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def build_features_research(spark: SparkSession, base_dir: str, output: str | No
 
 def build_features_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Baseline model input: raw columns and UTC time parts, gaps kept."""
-    return fe.build_baseline(read_distinct_payments(spark, base_dir))
+    return fe.build_baseline(read_table(spark, base_dir, "payments"))
 
 
 def feature_json_column(feats: DataFrame, settings: fe.FeatureSettings = SETTINGS):
@@ -117,10 +117,11 @@ FROM p
 
 
 def _history(spark: SparkSession, base_dir: str, with_labels: bool = False) -> DataFrame:
-    df = fe.with_parsed_time(read_distinct_payments(spark, base_dir))
-    from cardsentry.operators.history import history_features
-
-    return history_features(df, SETTINGS.rolling_windows, with_labels=with_labels, segment_rows=SETTINGS.segment_rows)
+    raw = read_table(spark, base_dir, "payments")
+    df = fe.with_parsed_time(distinct_payments(raw))
+    return history_features(
+        df, SETTINGS.rolling_windows, with_labels=with_labels, segment_rows=SETTINGS.segment_rows, users=raw.select("user_id")
+    )
 
 
 def user_amount_history(spark: SparkSession, base_dir: str) -> DataFrame:

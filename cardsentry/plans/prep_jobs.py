@@ -10,7 +10,12 @@ from cardsentry.operators.features import BASELINE_CATEGORICAL, BASELINE_NUMERIC
 from cardsentry.operators.preprocess import BaselinePreprocessor, exact_medians
 from cardsentry.plans.feature_jobs import build_features_baseline
 from cardsentry.sources.sinks import fresh_output
-from cardsentry.sources.tables import read_distinct_payments
+from cardsentry.sources.tables import read_table
+
+
+def labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One ``(transaction_id, is_fraud)`` row per payment (copies collapse)."""
+    return read_table(spark, base_dir, "payments").select("transaction_id", "is_fraud").distinct()
 
 
 def impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,19 +53,19 @@ def preprocess_features(spark: SparkSession, base_dir: str, output: str | None =
 
 def stratified_split(spark: SparkSession, base_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """80/20 split per class with exactly round(0.2 n) test rows of each class."""
-    df = read_distinct_payments(spark, base_dir).select("transaction_id", "is_fraud")
+    df = labels(spark, base_dir)
     return splits.stratified_split(df, test_size, seed).select("transaction_id", "is_fraud", "split")
 
 
 def stratified_folds(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Five folds per class whose sizes differ by at most one."""
-    df = read_distinct_payments(spark, base_dir).select("transaction_id", "is_fraud")
+    df = labels(spark, base_dir)
     return splits.stratified_folds(df, k, seed).select("transaction_id", "is_fraud", "fold")
 
 
 def positive_weight(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legitimate over fraud count, the weight given to fraud rows."""
-    return splits.positive_weight(read_distinct_payments(spark, base_dir))
+    return splits.positive_weight(labels(spark, base_dir))
 
 
 POSITIVE_WEIGHT_SQL = """
@@ -74,7 +79,7 @@ FROM p
 
 def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row weight of each class under each weighting scheme."""
-    return splits.class_weights(read_distinct_payments(spark, base_dir))
+    return splits.class_weights(labels(spark, base_dir))
 
 
 CLASS_WEIGHTS_SQL = """

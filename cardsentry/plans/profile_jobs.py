@@ -208,7 +208,7 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     df = read_payments(spark, base_dir)
     ids = smallest_distinct(df, ["transaction_id"], n)
     # At most n ids: the broadcast side is bounded by the preview size.
-    return df.join(F.broadcast(ids), "transaction_id", "left_semi").dropDuplicates(["transaction_id"])
+    return df.join(F.broadcast(ids), "transaction_id", "left_semi").distinct()
 
 
 PREVIEW_ROWS_SQL = "SELECT DISTINCT * FROM payments ORDER BY transaction_id LIMIT 5"
@@ -223,7 +223,7 @@ def sample_payments(spark: SparkSession, base_dir: str, n: int = 10, seed: int =
     """
     df = read_payments(spark, base_dir).withColumn("_p", F.xxhash64(F.lit(seed), F.col("transaction_id")))
     chosen = smallest_distinct(df, ["_p", "transaction_id"], n).select("transaction_id")
-    picked = df.join(F.broadcast(chosen), "transaction_id", "left_semi").dropDuplicates(["transaction_id"])
+    picked = df.join(F.broadcast(chosen), "transaction_id", "left_semi").distinct()
     return picked.select("transaction_id", "user_id", "amount", "is_fraud")
 
 

@@ -31,14 +31,18 @@ def read_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "payments")
 
 
-def distinct_payments(df: DataFrame, key: str = "transaction_id") -> DataFrame:
+def distinct_payments(df: DataFrame) -> DataFrame:
     """Collapse exact repeats to one row per payment id.
 
-    Repeats of a payment are identical rows, so keeping any one of them per
-    id is exact; the aggregate runs map-side first and shuffles on the id,
-    which is uniformly spread.
+    Rows that share a ``transaction_id`` are identical copies, so a
+    ``distinct()`` over the row is one row per id. It plans as a hash
+    aggregate with no buffer (a ``dropDuplicates`` on the id keeps a
+    ``first()`` of every text column and falls back to sorting twice), and
+    its partial aggregation collapses copies inside each task before the
+    shuffle, so even one id repeated across a third of the table sends at
+    most one row per task.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def read_distinct_payments(spark: SparkSession, base_dir: str, name: str = "payments") -> DataFrame:
