@@ -50,9 +50,16 @@ def read_distinct_payments(spark: SparkSession, base_dir: str, name: str = "paym
     return distinct_payments(read_table(spark, base_dir, name))
 
 
-def require_columns(df: DataFrame, columns, what: str = "input") -> None:
-    """Raise ``ValueError`` naming every required column that is absent."""
-    missing = [c for c in columns if c not in df.columns]
+def stored_columns(spark: SparkSession, base_dir: str, name: str) -> list:
+    """Column names as stored in the table's files (a declared-schema read would
+    show absent columns as all-NULL instead)."""
+    return spark.read.parquet(table_path(base_dir, name)).columns
+
+
+def require_columns(df, columns, what: str = "input") -> None:
+    """Raise ``ValueError`` naming every required column absent from ``df`` (or a list of names)."""
+    names = df if isinstance(df, (list, tuple)) else df.columns
+    missing = [c for c in columns if c not in names]
     if missing:
         raise ValueError(f"{what} is missing required column(s): {', '.join(missing)}")
 
