@@ -16,7 +16,7 @@ from cardsentry.operators.history import history_features, window_column_name
 from cardsentry.plans.sql import PARSED_PAYMENTS, USER_ORDER, ZONE_CASE
 from cardsentry.sources.schemas import CATEGORICAL_COLUMNS
 from cardsentry.sources.sinks import fresh_output, write_parquet
-from cardsentry.sources.tables import distinct_payments, read_distinct_payments, read_table
+from cardsentry.sources.tables import distinct_payments, nan_to_null, read_distinct_payments, read_table
 
 SETTINGS = fe.FeatureSettings()
 
@@ -68,7 +68,7 @@ def feature_rows_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def local_time_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wall-clock hour, weekday (Monday 0), day of month and night flag in the payment's country."""
-    df = fe.with_parsed_time(read_distinct_payments(spark, base_dir))
+    df = fe.with_parsed_time(read_distinct_payments(spark, base_dir, columns=["transaction_id", "country", "transaction_time"]))
     cols = fe.local_time_columns(F.col("_ts"), F.col("country"))
     return df.select("transaction_id", *[cols[c].alias(c) for c in ("hour_local", "dayofweek_local", "day_local", "is_night")])
 
@@ -84,7 +84,7 @@ FROM l
 
 def utc_time_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """UTC hour, weekday (Monday 0) and month, as the baseline models use them."""
-    df = fe.with_parsed_time(read_distinct_payments(spark, base_dir))
+    df = fe.with_parsed_time(read_distinct_payments(spark, base_dir, columns=["transaction_id", "transaction_time"]))
     cols = fe.utc_time_columns(F.col("_ts"))
     return df.select("transaction_id", *[cols[c].alias(c) for c in ("tx_hour", "tx_dayofweek", "tx_month")])
 
@@ -99,7 +99,9 @@ FROM l
 
 def risk_flags(spark: SparkSession, base_dir: str, new_account_days: int = 30) -> DataFrame:
     """New account, failed card checks, card-country mismatch and distance per amount."""
-    df = read_distinct_payments(spark, base_dir)
+    needed = ["transaction_id", "account_age_days", "avs_match", "cvv_result", "country", "bin_country",
+              "shipping_distance_km", "amount"]
+    df = read_distinct_payments(spark, base_dir, columns=needed)
     cols = fe.risk_columns(new_account_days)
     names = ("is_new_account", "security_mismatch_score", "country_bin_mismatch", "distance_amount_ratio")
     return df.select("transaction_id", *[cols[c].alias(c) for c in names])
@@ -118,7 +120,8 @@ FROM p
 
 def _history(spark: SparkSession, base_dir: str, with_labels: bool = False) -> DataFrame:
     raw = read_table(spark, base_dir, "payments")
-    df = fe.with_parsed_time(distinct_payments(raw))
+    needed = ["transaction_id", "user_id", "amount", "channel", "transaction_time"] + (["is_fraud"] if with_labels else [])
+    df = fe.with_parsed_time(distinct_payments(raw.select(*needed))).withColumn("amount", nan_to_null(F.col("amount")))
     return history_features(
         df, SETTINGS.rolling_windows, with_labels=with_labels, segment_rows=SETTINGS.segment_rows, users=raw.select("user_id")
     )
@@ -235,7 +238,7 @@ FROM h
 
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """One flag per category value seen anywhere in the input, as a map with every key."""
-    df = read_distinct_payments(spark, base_dir)
+    df = read_distinct_payments(spark, base_dir, columns=["transaction_id", *CATEGORICAL_COLUMNS])
     vocab = OneHotVocabulary.fit(df, CATEGORICAL_COLUMNS)
     return df.select("transaction_id", vocab.as_map().alias("onehot"))
 
@@ -251,5 +254,5 @@ def one_hot_fitted(spark: SparkSession, base_dir: str, vocabulary_path: str | No
     path = vocabulary_path or fresh_output(spark, "onehot_vocabulary")
     vocab.save(spark, path)
     stored = OneHotVocabulary.load(spark, path)
-    pending = read_distinct_payments(spark, base_dir, "pending_payments")
+    pending = read_distinct_payments(spark, base_dir, "pending_payments", columns=["transaction_id", *CATEGORICAL_COLUMNS])
     return pending.select("transaction_id", stored.as_map().alias("onehot"))

@@ -45,9 +45,17 @@ def distinct_payments(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def read_distinct_payments(spark: SparkSession, base_dir: str, name: str = "payments") -> DataFrame:
-    """A payment table with repeats collapsed to one row per transaction_id."""
-    return distinct_payments(read_table(spark, base_dir, name))
+def read_distinct_payments(spark: SparkSession, base_dir: str, name: str = "payments", columns=None) -> DataFrame:
+    """A payment table with repeats collapsed to one row per transaction_id.
+
+    With ``columns`` (which must include ``transaction_id``) only those are
+    read: copies are identical, so collapsing the projection is the same and
+    Parquet reads only the needed columns.
+    """
+    df = read_table(spark, base_dir, name)
+    if columns is not None:
+        df = df.select(*columns)
+    return distinct_payments(df)
 
 
 def stored_columns(spark: SparkSession, base_dir: str, name: str) -> list:
