@@ -57,8 +57,9 @@ def segment_users(df: DataFrame, segment_rows: int, max_segments: int = 128) ->
     per_user = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     hot = per_user.filter(F.col("_n") > F.lit(segment_rows))
     fractions = [i / max_segments for i in range(1, max_segments)]
+    # At most (rows / segment_rows) busy users: the broadcast side is bounded.
     sketch = (
-        df.join(hot, "user_id", "left_semi")
+        df.join(F.broadcast(hot), "user_id", "left_semi")
         .filter(F.col("_us").isNotNull())
         .groupBy("user_id")
         .agg(F.percentile_approx("_us", fractions, 10_000).alias("_q"))

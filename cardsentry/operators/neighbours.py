@@ -1,12 +1,13 @@
 """Exact k-nearest neighbours in feature space without comparing all pairs.
 
-Rows are range-partitioned into blocks of about ``block_rows`` rows along
-the coordinate of largest variance (a projection onto a unit axis never
-exceeds the Euclidean distance). Search runs in two passes:
+Rows are range-partitioned into blocks of about ``block_rows`` rows along a
+unit direction weighted by each coordinate's spread (a projection onto a
+unit vector never exceeds the Euclidean distance, and mixing all coordinates
+keeps rows that tie on one of them apart). Search runs in two passes:
 
 1. each query is compared with the rows of its own block and the two
    adjacent ones, which bounds its k-th distance ``r``;
-2. a true neighbour lies within ``r`` of the query along the axis, so the
+2. a true neighbour lies within ``r`` of the query along the direction, so the
    query is sent only to the other blocks overlapping ``[p - r, p + r]``.
 
 Within a block, distances come from one matrix product; the shortlist that
@@ -120,23 +121,27 @@ def nearest_neighbours(
     ship_package(spark)
     refs = queries if refs is None else refs
     d = len(queries.select("vec").first()["vec"])
-    spread = refs.select(F.posexplode("vec").alias("j", "x")).groupBy("j").agg(F.stddev_pop("x").alias("s"))
-    axis = spread.orderBy(F.col("s").desc_nulls_last(), "j").first()["j"] if d else 0
+    spread = {r["j"]: r["s"] or 0.0 for r in refs.select(F.posexplode("vec").alias("j", "x")).groupBy("j").agg(F.stddev_pop("x").alias("s")).collect()}
+    weights = np.array([spread.get(j, 0.0) for j in range(d)], dtype=float)
+    norm = float(np.sqrt((weights * weights).sum()))
+    unit = weights / norm if norm > 0 else np.eye(d)[0] if d else weights
+    direction = F.array(*[F.lit(float(v)) for v in unit])
+    project = F.aggregate(F.zip_with("vec", direction, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     n_refs = refs.count()
     n_blocks = max(1, -(-n_refs // block_rows))
     fractions = [i / n_blocks for i in range(1, n_blocks)]
     bounds = (
-        sorted(set(refs.agg(F.percentile_approx(F.col("vec")[axis], fractions, 10_000).alias("q")).first()["q"] or []))
+        sorted(set(refs.agg(F.percentile_approx(project, fractions, 10_000).alias("q")).first()["q"] or []))
         if n_blocks > 1 else []
     )
     # Block boundaries: one value per block, at most rows / block_rows of them.
     blk_of = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b <= F.col("_p"))) if bounds else F.lit(0)
     ref_b = write_parquet(
-        refs.select("transaction_id", "vec").withColumn("_p", F.col("vec")[axis]).withColumn("_blk", blk_of),
+        refs.select("transaction_id", "vec").withColumn("_p", project).withColumn("_blk", blk_of),
         fresh_output(spark, "neighbour_refs"),
     )
     qry_b = write_parquet(
-        queries.select("transaction_id", "vec").withColumn("_p", F.col("vec")[axis]).withColumn("_blk", blk_of),
+        queries.select("transaction_id", "vec").withColumn("_p", project).withColumn("_blk", blk_of),
         fresh_output(spark, "neighbour_queries"),
     )
     n_b = len(bounds) + 1
