@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsentry.session import utc
 from cardsentry.sources.schemas import TABLES
@@ -75,3 +76,20 @@ def require_columns(df, columns, what: str = "input") -> None:
 def nan_to_null(col):
     """Treat a floating NaN as missing: in Spark ``NaN >= x`` is true."""
     return F.when(~F.isnan(col), col)
+
+
+def read_transactions(spark: SparkSession, path: str, labelled: bool = True, fmt: str | None = None) -> DataFrame:
+    """Read a transactions export (CSV with a header, or Parquet) by its declared schema.
+
+    ``fmt`` defaults to the file extension. CSV fields that do not fit their
+    declared type become NULL (``PERMISSIVE`` mode) instead of failing the
+    whole read.
+    """
+    from cardsentry.sources.schemas import PAYMENTS, PENDING_PAYMENTS
+
+    utc(spark)
+    schema = PAYMENTS if labelled else T.StructType([f for f in PENDING_PAYMENTS.fields if f.name != "batch_id"])
+    kind = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
+    if kind == "csv":
+        return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).parquet(path)

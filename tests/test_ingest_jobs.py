@@ -69,3 +69,14 @@ def test_score_submissions_alone(spark):
     n_valid = ij.parse_submissions(spark, base).count()
     assert len(out) == n_valid
     assert all(r["decision"] == ("FRAUDE" if r["fraud_proba"] >= 0.7 else "OK") for r in out)
+
+
+def test_read_transactions_csv_round_trip(spark, tmp_path):
+    from cardsentry.sources.tables import read_transactions
+
+    src = spark.read.parquet(f"{data_dir('odd')}/payments.parquet").limit(50)
+    path = str(tmp_path / "tx.csv")
+    src.write.option("header", True).csv(path)
+    back = read_transactions(spark, path, fmt="csv")
+    assert back.schema == src.schema
+    assert sorted(map(str, back.collect())) == sorted(map(str, src.collect()))
