@@ -173,15 +173,3 @@ def build_baseline(df: DataFrame) -> DataFrame:
         *[parts[c].alias(c) for c in ("tx_hour", "tx_dayofweek", "tx_month")],
         *CATEGORICAL_COLUMNS, *FLAG_COLUMNS,
     )
-
-
-def model_vector(features: DataFrame, feature_columns) -> Column:
-    """The ordered model input: a serving column, else the dummies entry, else 0."""
-    present = set(features.columns)
-    parts = []
-    for name in feature_columns:
-        if name in present and name not in ("transaction_id", "user_id", "is_fraud", "dummies"):
-            parts.append(F.col(name).cast("double"))
-        else:
-            parts.append(F.coalesce(F.col("dummies").getItem(name), F.lit(0)).cast("double"))
-    return F.array(*parts)

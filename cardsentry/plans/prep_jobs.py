@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsentry.operators import encode, splits
 from cardsentry.operators.features import BASELINE_CATEGORICAL, BASELINE_NUMERIC
