@@ -49,8 +49,16 @@ def zone_of(country: Column) -> Column:
 
 
 def local_wall_clock(ts: Column, country: Column) -> Column:
-    """The instant as wall-clock time in the country's zone (session zone UTC)."""
-    return F.from_utc_timestamp(ts, zone_of(country))
+    """The instant as wall-clock time in the country's zone (session zone UTC).
+
+    One branch per known country with a literal zone, so each zone's rules
+    are resolved once per task rather than looked up by name on every row.
+    """
+    expr = None
+    for code, zone in COUNTRY_TIME_ZONES.items():
+        local = F.from_utc_timestamp(ts, zone)
+        expr = F.when(country == code, local) if expr is None else expr.when(country == code, local)
+    return expr.otherwise(ts)
 
 
 def weekday_monday0(ts: Column) -> Column:
