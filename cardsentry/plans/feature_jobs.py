@@ -48,6 +48,16 @@ def build_features_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     return fe.build_baseline(read_table(spark, base_dir, "payments"))
 
 
+BUILD_FEATURES_BASELINE_SQL = f"""
+WITH {PARSED_PAYMENTS}
+SELECT transaction_id, is_fraud, account_age_days, total_transactions_user, avg_amount_user, amount, shipping_distance_km,
+  CAST(hour(timezone('UTC', ts)) AS INTEGER) AS tx_hour, CAST(isodow(timezone('UTC', ts)) - 1 AS INTEGER) AS tx_dayofweek,
+  CAST(month(timezone('UTC', ts)) AS INTEGER) AS tx_month,
+  country, bin_country, channel, merchant_category, promo_used, avs_match, cvv_result, three_ds_flag
+FROM u
+"""
+
+
 def feature_json_column(feats: DataFrame, settings: fe.FeatureSettings = SETTINGS):
     """One JSON object per row: every serving feature, plus each dummies key with value 1."""
     cols = fe.serving_feature_columns(settings)

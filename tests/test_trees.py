@@ -186,3 +186,21 @@ def test_batch_scoring_keeps_input_and_threshold(spark):
     assert len(rows) == pending.count()
     assert out.columns[-2:] == ["fraud_proba", "fraud_pred"] and "batch_id" in out.columns
     assert all(r["fraud_pred"] == (1 if r["fraud_proba"] >= 0.3 else 0) for r in rows)
+
+
+def test_top_reasons_and_global_importance_by_brute_force(spark):
+    base = data_dir("sf0.001")
+    bundle = tr.load_bundle(spark, base, "gbt_tuned_v4")
+    phis = {r["transaction_id"]: r["phi"] for r in mj.shap_values(spark, base).collect()}
+    got = {}
+    for r in mj.top_reasons(spark, base).collect():
+        got.setdefault(r["transaction_id"], []).append((r["rank"], r["feature"], r["phi"]))
+    names = bundle.feature_columns
+    for tid, phi in phis.items():
+        order = sorted(range(len(phi)), key=lambda i: (-abs(phi[i]), i))[:10]
+        assert [f for _, f, _ in sorted(got[tid])] == [names[i] for i in order]
+    means = np.mean(np.abs(np.array(list(phis.values()))), axis=0)
+    want = sorted(range(len(names)), key=lambda i: (-means[i], names[i]))[:20]
+    top = sorted((r["rank"], r["feature"], r["mean_abs_shap"]) for r in mj.global_shap_importance(spark, base).collect())
+    assert [f for _, f, _ in top] == [names[i] for i in want]
+    assert [m for _, _, m in top] == pytest.approx([means[i] for i in want])
