@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from cardsentry.operators import features as fe
 from cardsentry.operators.history import history_features
 
+# Made-up payments for the test: first rows, exact window edges, tied instants,
+# a missing amount, time and channel, a clock change and an unknown country.
 ROWS = [
     (1, 1, "2024-03-30T00:30:00Z", 10.0, "FR", "web", 0),
     (2, 1, "2024-03-31T00:30:00Z", 30.0, "FR", "web", 1),

@@ -28,6 +28,7 @@ def test_ingest_refuses_missing_label(spark, tmp_path):
 
 def test_ingest_offsets_converted(spark, tmp_path):
     path = str(tmp_path / "p.parquet")
+    # Made-up rows for the test; the second is a deliberately impossible date, repeated.
     rows = [(1, 1, "2024-01-01T07:07:30+01:00", 0), (2, 1, "2024-02-30T00:00:00Z", 1), (2, 1, "2024-02-30T00:00:00Z", 1)]
     spark.createDataFrame(rows, "transaction_id long, user_id long, transaction_time string, is_fraud int").write.parquet(path)
     clean, quarantine = ingest.ingest_payments(spark, path)
