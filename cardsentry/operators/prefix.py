@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.sources.sinks import fresh_output, write_parquet
+
 # Broadcast a per-range table only below this many rows (groups x ranges).
 BROADCAST_ROWS = 1_000_000
 
@@ -28,14 +30,20 @@ def running_totals(
     ranges: int = 256,
     prefix: str = "cum_",
     few_groups: bool | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``<prefix><v>``: the sum of ``v`` over rows up to and including this one.
 
     Rows are ordered within each group by ``order_col`` (numeric; ascending
     unless ``descending``), then by ``tie_cols`` ascending. ``few_groups``
     states that the groups are a handful (models, classes, columns), so the
-    per-range tables are broadcast without counting them first.
+    per-range tables are broadcast without counting them first. The input
+    is read three times (sketch, range totals, final window); with
+    ``materialize`` it is written once first so an expensive input is not
+    recomputed.
     """
+    if materialize:
+        df = write_parquet(df, fresh_output(df.sparkSession, "running_totals_input"))
     g = list(group_cols)
     if not g:
         df = df.withColumn("_all", F.lit(0))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators.prefix import running_totals
 from cardsentry.session import ship_package
+from cardsentry.sources.sinks import fresh_output, write_parquet
 
 
 def exact_quantiles(long: DataFrame, group_cols, value_col: str, qs) -> DataFrame:
@@ -26,7 +27,8 @@ def exact_quantiles(long: DataFrame, group_cols, value_col: str, qs) -> DataFram
     """
     g = list(group_cols)
     vals = long.filter(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_x"))
-    counts = vals.groupBy(*g, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    # Written once: the counts feed the sketch, the range totals, the window and n.
+    counts = write_parquet(vals.groupBy(*g, "_x").agg(F.count(F.lit(1)).alias("_c")), fresh_output(long.sparkSession, "value_counts"))
     cum = running_totals(counts, g, "_x", ["_c"])  # adds cum__c (inclusive)
     n = counts.groupBy(*g).agg(F.sum("_c").alias("n"))
     qarr = F.array(*[F.lit(float(q)) for q in qs])

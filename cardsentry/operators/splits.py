@@ -17,7 +17,7 @@ from cardsentry.operators.prefix import running_totals
 def class_ranks(df: DataFrame, label: str = "is_fraud", key: str = "transaction_id", seed: int = 42) -> DataFrame:
     """Add ``_rank`` (1-based random position within the class) and ``_class_n``."""
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))).withColumn("_one", F.lit(1))
-    ranked = running_totals(hashed, [label], "_h", ["_one"], tie_cols=[key], prefix="rank")
+    ranked = running_totals(hashed, [label], "_h", ["_one"], tie_cols=[key], prefix="rank", few_groups=True, materialize=True)
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_class_n"))
     # One row per class value.
     return ranked.withColumnRenamed("rank_one", "_rank").drop("_one", "_h").join(F.broadcast(sizes), label)
