@@ -138,21 +138,23 @@ def history_features(
     part = ["user_id", "_seg"]
     w = Window.partitionBy(*part).orderBy("_k", "transaction_id")
     past = w.rowsBetween(Window.unboundedPreceding, -1)
-    valid_amount = F.when(F.col("_us").isNotNull(), F.col("amount"))
-
-    out = (
-        base.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_n_amt", F.count("amount").over(past))
-        .withColumn("_sum_amt", F.coalesce(F.sum("amount").over(past), F.lit(0.0)))
-        .withColumn("_prev_amount", F.lag("amount").over(w))
-        .withColumn("_prev_channel", F.lag("channel").over(w))
-        .withColumn("_prev_us", F.lag("_us").over(w))
-    )
+    # Every window expression is declared in one projection over one column of
+    # countable amounts, so Catalyst plans one Window operator per ordering.
+    base = base.withColumn("_va", F.when(F.col("_us").isNotNull(), F.col("amount")))
+    exprs = [
+        F.row_number().over(w).alias("_rn"),
+        F.count("amount").over(past).alias("_n_amt"),
+        F.coalesce(F.sum("amount").over(past), F.lit(0.0)).alias("_sum_amt"),
+        F.lag("amount").over(w).alias("_prev_amount"),
+        F.lag("channel").over(w).alias("_prev_channel"),
+        F.lag("_us").over(w).alias("_prev_us"),
+    ]
     if with_labels:
-        out = out.withColumn("_n_fraud", F.coalesce(F.sum("is_fraud").over(past), F.lit(0)).cast("bigint"))
+        exprs.append(F.coalesce(F.sum("is_fraud").over(past), F.lit(0)).cast("bigint").alias("_n_fraud"))
     for spec, us in window_us:
         frame = Window.partitionBy(*part).orderBy("_k").rangeBetween(-us, -1)
-        out = out.withColumn(f"_roll_{spec}", F.count(valid_amount).over(frame))
+        exprs.append(F.count("_va").over(frame).alias(f"_roll_{spec}"))
+    out = base.select("*", *exprs)
 
     if segmented:
         out = _complete_segments(out, base, window_us, with_labels, broadcast_rows, small)
