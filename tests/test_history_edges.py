@@ -44,3 +44,19 @@ def test_edge_rows(spark, segment_rows):
                r["amount_delta_prev"], r["channel_changed"], r["time_since_last"], r["tx_last_24h"], r["tx_last_7d"],
                r["tx_last_30d"], r["user_tx_count"], r["user_fraud_count"])
         assert row == pytest.approx(exp), (tid, row, exp)
+
+
+def test_splitting_busy_users_changes_no_value(spark):
+    import math
+    import os
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = spark.read.parquet(f"{base}/payments.parquet")
+    plain = {r["transaction_id"]: r for r in fe.build_research(raw).drop("dummies").collect()}
+    split = {r["transaction_id"]: r for r in fe.build_research(raw, fe.FeatureSettings(segment_rows=150)).drop("dummies").collect()}
+    assert plain.keys() == split.keys()
+    for tid, a in plain.items():
+        b = split[tid]
+        for c in a.asDict():
+            x, y = a[c], b[c]
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (tid, c, x, y)
