@@ -22,10 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.functions.search import count_at_most
 from cardsentry.functions.time import duration_micros
 
 # Sort key standing for a missing time: after every real instant.
 _NO_TIME = 9_223_372_036_854_775_807
+# Upper bound on segments per user (bounds are binary-searched up to this length).
+MAX_SEGMENTS = 4096
 
 
 def window_column_name(spec: str) -> str:
@@ -75,8 +78,8 @@ def segment_users(df: DataFrame, segment_rows: int, max_segments: int = 128) ->
     return sketch.select("user_id", F.array_sort(bounds).alias("bounds"))
 
 
-def _segment_of(bounds: Column, key: Column) -> Column:
-    return F.coalesce(F.size(F.filter(bounds, lambda b: b <= key)), F.lit(0))
+def _segment_of(bounds: Column, key: Column, max_segments: int = 128) -> Column:
+    return count_at_most(bounds, key, max_segments)
 
 
 def history_features(
@@ -115,7 +118,8 @@ def history_features(
     column); by default ``df`` itself. Splitting a user never changes a
     value, so an overcount only costs time.
     """
-    spark = df.sparkSession
+    if max_segments > MAX_SEGMENTS:
+        raise ValueError(f"max_segments must be at most {MAX_SEGMENTS}")
     key = _order_key(F.col("_us"))
     base = df.withColumn("_k", key)
     window_us = [(spec, duration_micros(spec)) for spec in windows]
@@ -131,7 +135,7 @@ def history_features(
         # the boundary table and the per-segment summary joined back later.
         small = n_hot * max_segments <= broadcast_rows
         seg_table = F.broadcast(segments) if small else segments
-        base = base.join(seg_table, "user_id", "left").withColumn("_seg", _segment_of(F.col("bounds"), F.col("_k")))
+        base = base.join(seg_table, "user_id", "left").withColumn("_seg", _segment_of(F.col("bounds"), F.col("_k"), max_segments))
     else:
         base = base.withColumn("bounds", F.lit(None).cast("array<bigint>")).withColumn("_seg", F.lit(0))
 
@@ -257,7 +261,7 @@ def _complete_segments(
             F.lit(i).alias("_w"),
         )
         probes = p if probes is None else probes.unionByName(p)
-    probes = probes.withColumn("_seg", _segment_of(F.col("bounds"), F.col("_k")))
+    probes = probes.withColumn("_seg", _segment_of(F.col("bounds"), F.col("_k"), MAX_SEGMENTS))
     data = hot_rows.select(
         "user_id", "_seg", "_k", F.col("transaction_id").alias("_origin"), F.lit(-1).alias("_w"), valid.alias("_v")
     )

@@ -58,7 +58,7 @@ def rate_columns(tp="tp", fp="fp", fn="fn", tn="tn") -> dict:
     }
 
 
-def score_steps(scored: DataFrame, group_cols, ranges: int = 256, few_groups: bool = True) -> DataFrame:
+def score_steps(scored: DataFrame, group_cols, ranges: int | None = None, few_groups: bool = True) -> DataFrame:
     """One row per group and distinct score, by descending score.
 
     Columns: ``pos``/``neg`` rows at that score, ``tp``/``fp`` rows with a
@@ -92,7 +92,7 @@ def area_measures(steps: DataFrame, group_cols) -> DataFrame:
     )
 
 
-def roc_points(steps: DataFrame, group_cols, ranges: int = 256, few_groups: bool = True) -> DataFrame:
+def roc_points(steps: DataFrame, group_cols, ranges: int | None = None, few_groups: bool = True) -> DataFrame:
     """ROC points: (0, 0) then each distinct score, dropping interior points whose
     step in true and false positives equals the next one's.
 

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.functions.search import count_at_most, count_below
 from cardsentry.session import ship_package
 from cardsentry.sources.sinks import fresh_output, write_parquet
 
@@ -129,41 +130,38 @@ def nearest_neighbours(
     n_refs = refs.count()
     n_blocks = max(1, -(-n_refs // block_rows))
     fractions = [i / n_blocks for i in range(1, n_blocks)]
-    bounds = (
-        sorted(set(refs.agg(F.percentile_approx(project, fractions, 10_000).alias("q")).first()["q"] or []))
-        if n_blocks > 1 else []
-    )
-    # Block boundaries: one value per block, at most rows / block_rows of them.
-    blk_of = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b <= F.col("_p"))) if bounds else F.lit(0)
-    ref_b = write_parquet(
-        refs.select("transaction_id", "vec").withColumn("_p", project).withColumn("_blk", blk_of),
-        fresh_output(spark, "neighbour_refs"),
-    )
-    qry_b = write_parquet(
-        queries.select("transaction_id", "vec").withColumn("_p", project).withColumn("_blk", blk_of),
-        fresh_output(spark, "neighbour_queries"),
-    )
-    n_b = len(bounds) + 1
+    # One row holding the sorted block boundaries (one per block): joined on a
+    # constant key and broadcast, at most rows / block_rows values.
+    if fractions:
+        bounds = refs.agg(F.array_sort(F.array_distinct(
+            F.percentile_approx(project, fractions, max(10_000, 4 * n_blocks)))).alias("_bounds"))
+    else:
+        bounds = spark.createDataFrame([([],)], "_bounds array<double>")
+    bounds = F.broadcast(bounds.withColumn("_one", F.lit(1)))
+    b = F.col("_bounds")
+    n_b = F.size(b) + 1
+
+    def blocked(df: DataFrame) -> DataFrame:
+        staged = df.select("transaction_id", "vec").withColumn("_p", project).withColumn("_one", F.lit(1))
+        return staged.join(bounds, "_one").withColumn("_blk", count_at_most(b, F.col("_p"), n_blocks)).drop("_one")
+
+    ref_b = write_parquet(blocked(refs), fresh_output(spark, "neighbour_refs"))
+    qry_b = write_parquet(blocked(queries), fresh_output(spark, "neighbour_queries"))
     near = ref_b.withColumn("_blk", F.explode(F.array(F.col("_blk") - 1, F.col("_blk"), F.col("_blk") + 1))).filter(
         (F.col("_blk") >= 0) & (F.col("_blk") < n_b)
-    )
-    first = write_parquet(_cogroup_top_k(qry_b, near, k, exclude_self), fresh_output(spark, "neighbour_pass1"))
+    ).drop("_bounds")
+    first = write_parquet(_cogroup_top_k(qry_b.drop("_bounds"), near, k, exclude_self), fresh_output(spark, "neighbour_pass1"))
     if not exact:
         return _merge_top_k(first, k)
     # Radius of each query: its k-th distance so far (infinite when fewer were found).
     radius = first.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_c"), F.max("distance").alias("_r"))
     r = F.when(F.col("_c") >= k, F.col("_r")).otherwise(F.lit(float("inf")))
     reach = qry_b.join(radius, "transaction_id", "left").withColumn("_rad", F.coalesce(r, F.lit(float("inf"))))
-    lows = [float("-inf")] + [float(b) for b in bounds]
-    highs = [float(b) for b in bounds] + [float("inf")]
-    lo_arr, hi_arr = F.array(*[F.lit(v) for v in lows]), F.array(*[F.lit(v) for v in highs])
     slack = F.lit(1e-9) * (F.abs("_p") + F.lit(1.0))
-    reached = F.filter(
-        F.sequence(F.lit(0), F.lit(n_b - 1)),
-        lambda b: (F.abs(b - F.col("_blk")) > 1)
-        & (F.element_at(hi_arr, b + 1) >= F.col("_p") - F.col("_rad") - slack)
-        & (F.element_at(lo_arr, b + 1) <= F.col("_p") + F.col("_rad") + slack),
-    )
+    # Blocks overlapping [p - r, p + r] form one index range, found by binary search.
+    lo = count_below(b, F.col("_p") - F.col("_rad") - slack, n_blocks)
+    hi = count_at_most(b, F.col("_p") + F.col("_rad") + slack, n_blocks)
+    reached = F.filter(F.sequence(lo, F.greatest(lo, hi)), lambda x: F.abs(x - F.col("_blk")) > 1)
     far_q = reach.select("transaction_id", "vec", F.explode(reached).alias("_blk"))
-    second = _cogroup_top_k(far_q, ref_b, k, exclude_self)
+    second = _cogroup_top_k(far_q, ref_b.drop("_bounds"), k, exclude_self)
     return _merge_top_k(first.unionByName(second), k)

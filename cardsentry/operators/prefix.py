@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.functions.search import count_at_most
 from cardsentry.sources.sinks import fresh_output, write_parquet
 
 # Broadcast a per-range table only below this many rows (groups x ranges).
 BROADCAST_ROWS = 1_000_000
+# Target rows per range: the largest group gets about this many per window partition.
+RANGE_ROWS = 2_000_000
 
 
 def running_totals(
@@ -27,17 +30,21 @@ def running_totals(
     values,
     descending: bool = False,
     tie_cols=(),
-    ranges: int = 256,
+    ranges: int | None = None,
     prefix: str = "cum_",
     few_groups: bool | None = None,
     materialize: bool = False,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Add ``<prefix><v>``: the sum of ``v`` over rows up to and including this one.
 
     Rows are ordered within each group by ``order_col`` (numeric; ascending
     unless ``descending``), then by ``tie_cols`` ascending. ``few_groups``
     states that the groups are a handful (models, classes, columns), so the
-    per-range tables are broadcast without counting them first. The input
+    per-range tables are broadcast without counting them first. ``ranges``
+    defaults to enough ranges for about ``range_rows`` rows each in the
+    largest group (at least 64); rows find their range by binary search
+    over the sketch's bounds. The input
     is read three times (sketch, range totals, final window); with
     ``materialize`` it is written once first so an expensive input is not
     recomputed.
@@ -48,15 +55,19 @@ def running_totals(
     if not g:
         df = df.withColumn("_all", F.lit(0))
         g = ["_all"]
+    if ranges is None:
+        largest = df.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+        ranges = max(64, -(-int(largest) // range_rows))
     fractions = [i / ranges for i in range(1, ranges)]
-    bounds = df.groupBy(*g).agg(F.percentile_approx(order_col, fractions, 10_000).alias("_q"))
+    accuracy = max(10_000, 4 * ranges)
+    bounds = df.groupBy(*g).agg(F.array_sort(F.percentile_approx(order_col, fractions, accuracy)).alias("_q"))
     small = True if few_groups or not list(group_cols) else bounds.count() * ranges <= BROADCAST_ROWS
     bounds = F.broadcast(bounds) if small else bounds
     v = F.col(order_col)
     if descending:
-        rng = F.size(F.filter("_q", lambda b: b > v))
+        rng = F.coalesce(F.size("_q"), F.lit(0)) - count_at_most(F.col("_q"), v, ranges)
     else:
-        rng = F.size(F.filter("_q", lambda b: b <= v))
+        rng = count_at_most(F.col("_q"), v, ranges)
     ranged = df.join(bounds, g, "left").withColumn(
         "_r", F.coalesce(rng, F.lit(0))
     ).drop("_q")
