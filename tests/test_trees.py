@@ -204,3 +204,48 @@ def test_top_reasons_and_global_importance_by_brute_force(spark):
     top = sorted((r["rank"], r["feature"], r["mean_abs_shap"]) for r in mj.global_shap_importance(spark, base).collect())
     assert [f for _, f, _ in top] == [names[i] for i in want]
     assert [m for _, _, m in top] == pytest.approx([means[i] for i in want])
+
+
+def test_spread_dependence_and_cases_by_brute_force(spark):
+    base = data_dir("sf0.001")
+    bundle = tr.load_bundle(spark, base, "gbt_tuned_v4")
+    names = bundle.feature_columns
+    _, table = mj._shap_with_values(spark, base, "gbt_tuned_v4")
+    rows = table.collect()
+    phi = np.array([r["phi"] for r in rows])
+    x = np.array([r["x"] for r in rows])
+    spread = {r["feature"]: r for r in mj.shap_distribution(spark, base).collect()}
+    for j, f in enumerate(names):
+        q = np.quantile(phi[:, j], [0.25, 0.5, 0.75])
+        got = spread[f]
+        assert (got["min"], got["p25"], got["median"], got["p75"], got["max"]) == pytest.approx(
+            (phi[:, j].min(), q[0], q[1], q[2], phi[:, j].max()), abs=1e-12)
+        if phi[:, j].std() > 0 and x[:, j].std() > 0:
+            assert got["r"] == pytest.approx(np.corrcoef(x[:, j], phi[:, j])[0, 1], abs=1e-9)
+    dep = {(r["main"], r["bin"], r["level"]): r for r in mj.shap_dependence(spark, base).collect()}
+    idx = {n: i for i, n in enumerate(names)}
+    main, other = "security_mismatch_score", "amount_diff_user_avg_past"
+    mv, ov, ph = x[:, idx[main]], x[:, idx[other]], phi[:, idx[main]]
+    lo, hi, med = mv.min(), mv.max(), np.quantile(ov, 0.5)
+    bins = np.ones(len(mv), dtype=int) if hi == lo else np.minimum(np.floor((mv - lo) / ((hi - lo) / 10)).astype(int) + 1, 10)
+    level = np.where(ov <= med, "low", "high")
+    for b in set(bins):
+        for lv in ("low", "high"):
+            sel = (bins == b) & (level == lv)
+            if sel.any():
+                r = dep[(main, int(b), lv)]
+                assert r["rows"] == sel.sum() and r["mean_phi_main"] == pytest.approx(ph[sel].mean())
+    cases = mj.explain_transactions(spark, base).collect()
+    assert len(cases) == 10
+    for c in cases:
+        assert c["decision"] == (1 if c["fraud_proba"] >= 0.3 else 0) and len(c["reasons"]) == 10
+        assert c["verdict"] == {(1, 1): "TP", (0, 1): "FP", (1, 0): "FN", (0, 0): "TN"}[(c["is_fraud"], c["decision"])]
+        assert json.loads(c["features_json"])
+
+
+def test_case_files_score_like_the_whole_table(spark):
+    base = data_dir("sf0.001")
+    cases = {r["transaction_id"]: r["fraud_proba"] for r in mj.explain_transactions(spark, base).collect()}
+    whole = {r["transaction_id"]: r["fraud_proba"] for r in mj.ensemble_probabilities(spark, base)
+             .filter(F.col("model_name") == "gbt_tuned_v4").collect()}
+    assert all(cases[t] == pytest.approx(whole[t], abs=1e-12) for t in cases)
