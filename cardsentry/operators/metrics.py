@@ -58,18 +58,36 @@ def rate_columns(tp="tp", fp="fp", fn="fn", tn="tn") -> dict:
     }
 
 
-def score_steps(scored: DataFrame, group_cols, ranges: int | None = None, few_groups: bool = True) -> DataFrame:
+def score_counts(scored: DataFrame, group_cols) -> DataFrame:
+    """Frauds (``pos``) and legitimate rows (``neg``) per group and distinct score."""
+    return scored.groupBy(*group_cols, "score").agg(
+        F.sum(F.col("is_fraud").cast("long")).alias("pos"),
+        F.sum((1 - F.col("is_fraud")).cast("long")).alias("neg"),
+    )
+
+
+def cells_from_counts(counts: DataFrame, group_cols, threshold="threshold") -> DataFrame:
+    """Confusion cells at each group's threshold, from per-score counts."""
+    hit = F.col("score") >= (F.col(threshold) if isinstance(threshold, str) else threshold)
+    zero = F.lit(0).cast("long")
+    return counts.groupBy(*group_cols).agg(
+        F.coalesce(F.sum(F.when(~hit, F.col("neg"))), zero).alias("tn"),
+        F.coalesce(F.sum(F.when(hit, F.col("neg"))), zero).alias("fp"),
+        F.coalesce(F.sum(F.when(~hit, F.col("pos"))), zero).alias("fn"),
+        F.coalesce(F.sum(F.when(hit, F.col("pos"))), zero).alias("tp"),
+    )
+
+
+def score_steps(scored: DataFrame, group_cols, ranges: int | None = None, few_groups: bool = True, counted: bool = False) -> DataFrame:
     """One row per group and distinct score, by descending score.
 
     Columns: ``pos``/``neg`` rows at that score, ``tp``/``fp`` rows with a
     score at least that high, ``k`` the step number (1 = highest score), and
-    the group's totals ``P``/``N`` and step count ``m``.
+    the group's totals ``P``/``N`` and step count ``m``. With ``counted`` the
+    input already is :func:`score_counts` output.
     """
     g = list(group_cols)
-    steps = scored.groupBy(*g, "score").agg(
-        F.sum(F.col("is_fraud").cast("long")).alias("pos"),
-        F.sum((1 - F.col("is_fraud")).cast("long")).alias("neg"),
-    ).withColumn("one", F.lit(1))
+    steps = (scored if counted else score_counts(scored, g)).withColumn("one", F.lit(1))
     cum = running_totals(steps, g, "score", ["pos", "neg", "one"], descending=True, ranges=ranges, few_groups=few_groups)
     totals = steps.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("one").alias("m"))
     cum = cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp").withColumnRenamed("cum_one", "k").drop("one")

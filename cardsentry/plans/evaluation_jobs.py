@@ -123,9 +123,11 @@ FROM k LEFT JOIN c USING (model_name, true_class, pred_class)
 
 
 def _metrics(rows: DataFrame, group_cols) -> DataFrame:
+    """Cells and areas from one table of per-score counts (written once, read twice)."""
     g = list(group_cols)
-    cells = mt.confusion_cells(rows, g)
-    areas = mt.area_measures(mt.score_steps(rows, g), g)
+    counts = write_parquet(mt.score_counts(rows, g), fresh_output(rows.sparkSession, "score_counts"))
+    cells = mt.cells_from_counts(counts, g)
+    areas = mt.area_measures(mt.score_steps(counts, g, counted=True), g)
     return cells.withColumns(mt.rate_columns()).join(areas, g, "left")
 
 
@@ -276,9 +278,9 @@ def threshold_sweep(spark: SparkSession, base_dir: str, thresholds=SWEEP_THRESHO
     """
     rows = scored_rows(spark, base_dir, split).drop("threshold", "pred")
     grid = F.array(*[F.lit(float(t)) for t in thresholds])
-    swept = rows.select("model_name", "is_fraud", "score", F.explode(grid).alias("threshold"))
-    swept = swept.withColumn("pred", mt.decision(F.col("score"), F.col("threshold")))
-    cells = mt.confusion_cells(swept, ["model_name", "threshold"])
+    # The grid is applied to per-score counts, not to every scored row.
+    counts = mt.score_counts(rows, ["model_name"]).withColumn("threshold", F.explode(grid))
+    cells = mt.cells_from_counts(counts, ["model_name", "threshold"])
     r = mt.rate_columns()
     return cells.select(
         "model_name", "threshold", "tp", "fp", "fn", "tn",
