@@ -117,7 +117,7 @@ c AS (SELECT model_name, is_fraud AS true_class, p.pred_class,
 g AS (SELECT DISTINCT model_name FROM t),
 k AS (SELECT g.model_name, a.true_class, b.pred_class FROM g, (VALUES (0), (1)) a(true_class), (VALUES (0), (1)) b(pred_class))
 SELECT k.model_name, k.true_class, k.pred_class, COALESCE(c.count, 0) AS count,
-  CASE WHEN COALESCE(c.n, 0) > 0 THEN 100.0 * c.count / c.n END AS percent
+  CAST(CASE WHEN COALESCE(c.n, 0) > 0 THEN 100.0 * c.count / c.n END AS DOUBLE) AS percent
 FROM k LEFT JOIN c USING (model_name, true_class, pred_class)
 """
 
@@ -183,7 +183,7 @@ kept AS (SELECT * FROM cu WHERE k = 1 OR k = m OR NOT (pos = np AND neg = nn))
 SELECT model_name, CAST(row_number() OVER (PARTITION BY model_name ORDER BY score DESC) AS INTEGER) AS point,
   score AS threshold, CASE WHEN N > 0 THEN fp / N END AS fpr, CASE WHEN P > 0 THEN tp / P END AS tpr FROM kept
 UNION ALL
-SELECT DISTINCT model_name, 0, CAST(NULL AS DOUBLE), 0.0, 0.0 FROM t
+SELECT DISTINCT model_name, 0, CAST(NULL AS DOUBLE), CAST(0.0 AS DOUBLE), CAST(0.0 AS DOUBLE) FROM t
 """
 
 
@@ -363,7 +363,7 @@ UNION ALL SELECT model_name, 'weighted avg', CASE WHEN n = 0 THEN 0.0 ELSE (p0 *
 
 THRESHOLD_SWEEP_SQL = f"""
 WITH {SCORED_SQL},
-g AS (SELECT round(0.05 * i, 2) AS threshold FROM range(1, 20) r(i)),
+g AS (SELECT CAST(round(0.05 * i, 2) AS DOUBLE) AS threshold FROM range(1, 20) r(i)),
 c AS (
   SELECT model_name, g.threshold, count(*) AS n,
     count(*) FILTER (WHERE is_fraud = 1 AND score >= g.threshold) AS tp, count(*) FILTER (WHERE is_fraud = 0 AND score >= g.threshold) AS fp,

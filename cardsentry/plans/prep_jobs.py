@@ -70,8 +70,8 @@ def positive_weight(spark: SparkSession, base_dir: str) -> DataFrame:
 POSITIVE_WEIGHT_SQL = """
 WITH p AS (SELECT DISTINCT transaction_id, is_fraud FROM payments)
 SELECT count(*) FILTER (WHERE is_fraud = 0) AS n_neg, count(*) FILTER (WHERE is_fraud = 1) AS n_pos,
-  CASE WHEN count(*) FILTER (WHERE is_fraud = 1) = 0 THEN 1.0
-       ELSE count(*) FILTER (WHERE is_fraud = 0) / count(*) FILTER (WHERE is_fraud = 1) END AS weight
+  CAST(CASE WHEN count(*) FILTER (WHERE is_fraud = 1) = 0 THEN 1.0
+       ELSE count(*) FILTER (WHERE is_fraud = 0) / count(*) FILTER (WHERE is_fraud = 1) END AS DOUBLE) AS weight
 FROM p
 """
 
@@ -84,10 +84,10 @@ def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 CLASS_WEIGHTS_SQL = """
 WITH p AS (SELECT DISTINCT transaction_id, is_fraud FROM payments),
 c AS (SELECT is_fraud, count(*) AS n_class, sum(count(*)) OVER () AS n FROM p GROUP BY is_fraud)
-SELECT 'none' AS scheme, is_fraud, n_class, 1.0 AS weight FROM c
-UNION ALL SELECT 'balanced', is_fraud, n_class, n / (2.0 * n_class) FROM c
-UNION ALL SELECT '0.3/0.7', is_fraud, n_class, CASE WHEN is_fraud = 1 THEN 0.7 ELSE 0.3 END FROM c
-UNION ALL SELECT '0.2/0.8', is_fraud, n_class, CASE WHEN is_fraud = 1 THEN 0.8 ELSE 0.2 END FROM c
+SELECT 'none' AS scheme, is_fraud, n_class, CAST(1.0 AS DOUBLE) AS weight FROM c
+UNION ALL SELECT 'balanced', is_fraud, n_class, CAST(n AS DOUBLE) / (2.0 * n_class) FROM c
+UNION ALL SELECT '0.3/0.7', is_fraud, n_class, CAST(CASE WHEN is_fraud = 1 THEN 0.7 ELSE 0.3 END AS DOUBLE) FROM c
+UNION ALL SELECT '0.2/0.8', is_fraud, n_class, CAST(CASE WHEN is_fraud = 1 THEN 0.8 ELSE 0.2 END AS DOUBLE) FROM c
 """
 
 IMPUTE_MEDIAN_SQL = """

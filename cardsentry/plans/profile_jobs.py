@@ -48,7 +48,7 @@ NULL_COUNTS_SQL = "WITH c AS (\n" + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL" + (f" OR isnan({c})" if c in _FLOATS else "")
     + ") AS null_count FROM payments"
     for c in dict.fromkeys(ALL_SQL_COLUMNS)
-) + ")\nSELECT * FROM c UNION ALL SELECT '__total__', sum(null_count) FROM c"
+) + ")\nSELECT * FROM c UNION ALL SELECT '__total__', CAST(sum(null_count) AS BIGINT) FROM c"
 
 
 def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
