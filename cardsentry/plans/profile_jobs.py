@@ -196,7 +196,7 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CORRELATION_MATRIX_SQL = " UNION ALL ".join(
-    f"SELECT '{a}' AS column_a, '{b}' AS column_b, regr_count({b}, {a}) AS n, "
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, CAST(regr_count({b}, {a}) AS BIGINT) AS n, "
     f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
     f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS r FROM payments"
     for a in NUMERIC_SQL_COLUMNS for b in NUMERIC_SQL_COLUMNS
