@@ -21,6 +21,9 @@ from cardsentry.sources.sinks import fresh_output, write_parquet
 BROADCAST_ROWS = 1_000_000
 # Target rows per range: the largest group gets about this many per window partition.
 RANGE_ROWS = 2_000_000
+# The sketch's fractions are literals in the plan, so the range count is capped;
+# beyond 3e10 rows in one group a range holds more than RANGE_ROWS rows.
+MAX_RANGES = 16_384
 
 
 def running_totals(
@@ -57,7 +60,7 @@ def running_totals(
         g = ["_all"]
     if ranges is None:
         largest = df.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-        ranges = max(64, -(-int(largest) // range_rows))
+        ranges = min(MAX_RANGES, max(64, -(-int(largest) // range_rows)))
     fractions = [i / ranges for i in range(1, ranges)]
     accuracy = max(10_000, 4 * ranges)
     bounds = df.groupBy(*g).agg(F.array_sort(F.percentile_approx(order_col, fractions, accuracy)).alias("_q"))
