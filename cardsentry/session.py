@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -79,7 +80,15 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(sc, "_cardsentry_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    zip_dir = tempfile.mkdtemp(prefix="cardsentry-pkg-")
+    # Stage the zip in the session's checkpoint folder when Python can write
+    # there (a local or mounted path); Spark then serves it to the executors.
+    ckpt = checkpoint_dir(spark)
+    local = ckpt[len("file:"):] if ckpt.startswith("file:") else ckpt
+    if local.startswith("/"):
+        zip_dir = os.path.join(local, "cardsentry-package", uuid.uuid4().hex)
+        os.makedirs(zip_dir, exist_ok=True)
+    else:
+        zip_dir = tempfile.mkdtemp(prefix="cardsentry-pkg-")
     zip_path = os.path.join(zip_dir, "cardsentry.zip")
     with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
