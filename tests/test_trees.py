@@ -249,3 +249,27 @@ def test_case_files_score_like_the_whole_table(spark):
     whole = {r["transaction_id"]: r["fraud_proba"] for r in mj.ensemble_probabilities(spark, base)
              .filter(F.col("model_name") == "gbt_tuned_v4").collect()}
     assert all(cases[t] == pytest.approx(whole[t], abs=1e-12) for t in cases)
+
+
+def test_interaction_index_matches_brute_force():
+    rng = random.Random(11)
+    names = ["a", "b", "c", "d"]
+    b = bundle_from({t: random_tree(rng, names, depth=3) for t in range(3)}, names)
+    leaves = tr.compile_leaves(b)
+    x = np.array([[rng.random() for _ in names]])
+
+    def v(S):
+        return sum(value_of_set(t, list(x[0]), names, S) for t in b.trees.values())
+
+    n = len(names)
+    got = tr.interaction_sums(x, leaves, n)
+    for i in range(n):
+        for j in range(i + 1, n):
+            others = [f for k, f in enumerate(names) if k not in (i, j)]
+            total = 0.0
+            for size in range(n - 1):
+                for S in itertools.combinations(others, size):
+                    w = math.factorial(size) * math.factorial(n - size - 2) / math.factorial(n - 1)
+                    S = set(S)
+                    total += w * (v(S | {names[i], names[j]}) - v(S | {names[i]}) - v(S | {names[j]}) + v(S))
+            assert abs(got.get((i, j), np.zeros(1))[0]) == pytest.approx(abs(total), abs=1e-9), (i, j)
