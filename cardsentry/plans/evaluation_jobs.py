@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators import metrics as mt
+from cardsentry.operators.quantiles import smallest_distinct
 from cardsentry.sources.sinks import fresh_output, write_parquet
 from cardsentry.sources.tables import read_table
 
@@ -291,11 +292,21 @@ def threshold_sweep(spark: SparkSession, base_dir: str, thresholds=SWEEP_THRESHO
 
 
 def top_risky_payments(spark: SparkSession, base_dir: str, model_name: str = "gbt_tuned_v4", split: str = "test", k: int = 20) -> DataFrame:
-    """The ``k`` highest-scored payments of a model and split, for manual review."""
-    scores = logged_scores(spark, base_dir).filter((F.col("model_name") == model_name) & (F.col("split") == split))
-    top = scores.orderBy(F.col("score").desc(), F.col("transaction_id").asc()).limit(k)
-    labels = read_table(spark, base_dir, "payments").select("transaction_id", "is_fraud").distinct()
-    ranked = top.join(labels, "transaction_id", "left")
+    """The ``k`` highest-scored payments of a model and split, for manual review.
+
+    Each partition keeps only its own ``k`` best distinct (score, id) pairs,
+    so just those candidates are shuffled; labels are looked up for the ``k``
+    chosen ids alone.
+    """
+    scores = read_table(spark, base_dir, "model_scores").filter(
+        (F.col("model_name") == model_name) & (F.col("split") == split) & F.col("score").isNotNull()
+    )
+    top = smallest_distinct(scores, ["score", "transaction_id"], k, descending=("score",))
+    # At most k ids: the broadcast side is bounded by the report size.
+    labels = read_table(spark, base_dir, "payments").select("transaction_id", "is_fraud").join(
+        F.broadcast(top.select("transaction_id")), "transaction_id", "left_semi"
+    ).distinct()
+    ranked = top.join(F.broadcast(labels), "transaction_id", "left")
     rank = F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("transaction_id").asc()))
     return ranked.select(rank.cast("int").alias("rank"), "transaction_id", "score", "is_fraud")
 
