@@ -11,62 +11,42 @@ plan, a small table whatever the corpus size, tells every piece its place.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.common import documents, written
+from cardsentry.llm.token_counts import WORD_PATTERN, read_tokenizer
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
-CACHED_PIECES = 400_000
 LEARNING_RATE = 0.1
 LONG_PIECES = 0.5
 ROWS_PER_RANK_GROUP = 200_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-class PieceEncoder:
-    """Token ids of texts, as the tokenizer gives them, as little-endian 32-bit integers.
+_encoders: dict[str, tiktoken.Encoding] = {}
 
-    A byte-level tokenizer always starts a new word at a blank before a
-    character that isn't white space. Between such blanks the ids don't depend
-    on what surrounds them and are remembered, up to ``CACHED_PIECES`` strings.
-    Texts with longer white space are encoded as a whole.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.wide_gap = re.compile(r" (?:\s|$)")
-        self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+def encoder(tokenizer_path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a ``tokenizers`` file, run by ``tiktoken``: the same ids in a third of the time.
 
-    def encode(self, text: str) -> bytes:
-        if self.wide_gap.search(text):
-            return self._ids(text)
-        first, *rest = text.split(" ")
-        known = self.known
-        new = [x for x in dict.fromkeys(rest) if x not in known]
-        if new:
-            if len(known) + len(new) > CACHED_PIECES:
-                known.clear()
-                new = list(dict.fromkeys(rest))
-            for x, e in zip(new, self.tokenizer.encode_batch_fast([" " + x for x in new], add_special_tokens=False)):
-                known[x] = np.array(e.ids, "<u4").tobytes()
-        return self._ids(first) + b"".join([known[x] for x in rest])
-
-
-_encoders: dict[str, PieceEncoder] = {}
+    This holds for vocabularies whose ids are in merge order, with the usual
+    word pattern; anything else is refused.
+    """
+    if tokenizer_path not in _encoders:
+        stored = read_tokenizer(tokenizer_path)
+        if any(stored.ids[left + right] <= max(stored.ids[left], stored.ids[right]) for left, right in stored.merges):
+            raise ValueError(f"{tokenizer_path}: token ids don't follow the order of the merges")
+        ranks = {token: i for token, i in stored.ids.items() if i not in stored.special.values()}
+        _encoders[tokenizer_path] = tiktoken.Encoding("stored", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=stored.special)
+    return _encoders[tokenizer_path]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -78,14 +58,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_path not in _encoders:
-            _encoders[tokenizer_path] = PieceEncoder(tokenizer_path)
-        encoder = _encoders[tokenizer_path]
+        tokenizer = encoder(tokenizer_path)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + end
+                ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 at, piece = 0, 0
                 while at < total:
