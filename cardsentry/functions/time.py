@@ -40,14 +40,6 @@ def epoch_micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def zone_of(country: Column) -> Column:
-    """The time zone of a country code, UTC for unknown or missing codes."""
-    expr = None
-    for code, zone in COUNTRY_TIME_ZONES.items():
-        expr = F.when(country == code, F.lit(zone)) if expr is None else expr.when(country == code, F.lit(zone))
-    return expr.otherwise(F.lit("UTC"))
-
-
 def local_wall_clock(ts: Column, country: Column) -> Column:
     """The instant as wall-clock time in the country's zone (session zone UTC).
 

@@ -80,9 +80,13 @@ def pearson_pairs(df: DataFrame, exprs: dict, pairs=None) -> DataFrame:
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
     sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
-    r = F.when((F.col("n") >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    # What rounding leaves of a constant column's variance counts as none.
+    size = F.array(*[F.lit(abs(float(v))) for v in shift])
+    noise = lambda side, squares: F.col(squares) * 1e-12 + n * F.pow(F.element_at(size, F.col(side) + 1) * 1e-13, F.lit(2))
+    varies = (sxx > noise("a", "saa")) & (syy > noise("b", "sbb"))
+    r = F.when((F.col("n") >= 2) & varies, sxy / F.sqrt(sxx * syy))
     # Clip rounding just outside [-1, 1]; a pair with itself is exactly 1.
-    r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    r = F.when(r.isNotNull() & (F.col("a") == F.col("b")), F.lit(1.0)).when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     stats = sums.select("a", "b", F.col("n").cast("bigint").alias("n"), r.alias("r"))
     lookup = df.sparkSession.createDataFrame(
         [(a, b, *sorted((pos[a], pos[b]))) for a, b in wanted], "column_a string, column_b string, a int, b int"

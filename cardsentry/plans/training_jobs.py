@@ -117,6 +117,8 @@ def fit_logistic(spark: SparkSession, base_dir: str, c: float = 1.0, scheme: str
 
 
 def _report(scores: DataFrame, threshold: float) -> DataFrame:
+    # Several measures read the scores: written once, the model runs once.
+    scores = write_parquet(scores, fresh_output(scores.sparkSession, "test_scores"))
     rows = scores.withColumn("model_name", F.lit("model")).withColumn("pred", mt.decision(F.col("score"), F.lit(threshold)))
     cells = mt.confusion_cells(rows, ["model_name"])
     areas = mt.area_measures(mt.score_steps(rows, ["model_name"]), ["model_name"])
@@ -203,7 +205,6 @@ def train_rebalanced_model(spark: SparkSession, base_dir: str, output: str | Non
     root = output or fresh_output(spark, "final_model")
     save_bundle(spark, model, root, out["names"], "is_fraud", threshold, fe.FeatureSettings(),
                 {"boosting": settings.to_dict(), "medians": out["medians"]})
-    test_vec, _ = vector_table(test, fe.serving_feature_columns() + list(fe.RESEARCH_EXTRA))
     # The test vectors use the training vocabulary so positions line up.
     names = out["names"]
     numeric = fe.serving_feature_columns() + list(fe.RESEARCH_EXTRA)
@@ -221,7 +222,7 @@ def train_rebalanced_model(spark: SparkSession, base_dir: str, output: str | Non
 CANDIDATES = ("random_forest", "extra_trees", "hist_boosting", "depth6_boosting", "boosted_trees")
 
 
-def compare_candidate_models(spark: SparkSession, base_dir: str, threshold: float = 0.5, parallelism: int = 2) -> DataFrame:
+def compare_candidate_models(spark: SparkSession, base_dir: str, threshold: float = 0.5, parallelism: int = 5) -> DataFrame:
     """Fit five model families on research features and rank them by test F1."""
     data = split_research(spark, base_dir)
     train = md.model_input(data.filter(F.col("split") == "train"))
@@ -238,6 +239,7 @@ def compare_candidate_models(spark: SparkSession, base_dir: str, threshold: floa
     for name, model in models.items():
         s = _test_scores(model, data).withColumn("candidate", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
+    scored = write_parquet(scored, fresh_output(spark, "candidate_scores"))
     rows = scored.withColumn("pred", mt.decision(F.col("score"), F.lit(threshold)))
     cells = mt.confusion_cells(rows, ["candidate"]).withColumns(mt.rate_columns())
     areas = mt.area_measures(mt.score_steps(rows, ["candidate"]), ["candidate"])

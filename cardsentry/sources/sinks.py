@@ -34,7 +34,19 @@ def write_parquet(df: DataFrame, path: str, partition_by=()) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Text survives unchanged: blanks at either end, quotes (doubled inside quotes), line breaks, empty text.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV with a header into a new folder (created by the writer)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
+
+
+def read_csv(spark, path: str, schema) -> DataFrame:
+    """Read what ``write_csv`` wrote; quoted empty text is read by a marker, as it would be null otherwise."""
+    return spark.read.options(**CSV_OPTIONS, emptyValue="\0").schema(schema).csv(path).replace("\0", "")
