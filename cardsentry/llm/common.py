@@ -85,13 +85,14 @@ class WordHasher:
     hash is a polynomial over random byte codes, read off running sums, so the
     cost is a few array passes. Long columns are worked through in segments
     that end between words, which bounds the memory. With ``prefix``, only
-    that many first bytes of a word count.
+    that many first bytes of a word count; without ``fold``, letter case does.
     """
 
-    def __init__(self, word_bytes: np.ndarray, prefix: int | None = None):
+    def __init__(self, word_bytes: np.ndarray, prefix: int | None = None, fold: bool = True):
         self.inside, self.prefix = word_bytes, prefix
         codes = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        codes[65:91] = codes[97:123]
+        if fold:
+            codes[65:91] = codes[97:123]
         self.codes = codes
         self.base = 0x9E3779B97F4A7C15 | 1
         self._powers(SEGMENT + 1)
@@ -122,9 +123,19 @@ class WordHasher:
             yield self._hash(data[at:to], offsets[np.searchsorted(offsets, at, "right") : np.searchsorted(offsets, to)] - at, at)
             at = to
 
-    def _hash(self, data: np.ndarray, cuts: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def sums(self, data: np.ndarray) -> np.ndarray:
+        """Running sums, from which ``between`` reads the hash of any part."""
         if len(data) >= len(self.up):
             self._powers(len(data) + 1)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.codes[data] * self.up[: len(data)], out=sums[1:])
+        return sums
+
+    def between(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((sums[end] - sums[start]) * self.down[start])
+
+    def _hash(self, data: np.ndarray, cuts: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sums = self.sums(data)
         inside = self.inside[data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
@@ -132,9 +143,5 @@ class WordHasher:
         first[cuts] = inside[cuts]
         last[cuts - 1] = inside[cuts - 1]
         start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-        with np.errstate(over="ignore"):
-            sums = np.zeros(len(data) + 1, np.uint64)
-            np.cumsum(self.codes[data] * self.up[: len(data)], out=sums[1:])
-            last = end if self.prefix is None else np.minimum(end, start + self.prefix)
-            value = mix((sums[last] - sums[start]) * self.down[start])
+        value = self.between(sums, start, end if self.prefix is None else np.minimum(end, start + self.prefix))
         return start + at, end + at, value

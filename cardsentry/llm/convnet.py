@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.common import keep_ids
 
+LEAST_STEPS = 500
+
 
 class ConvNet:
     """``step`` symbols make a block; a filter covers ``width`` blocks and moves by one."""
@@ -60,7 +62,11 @@ class ConvNet:
         return float(1 / (1 + np.exp(-np.clip(pooled @ self.parts["out"] + self.parts["prior"][0], -30, 30))))
 
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 4, batch: int = 16, rate: float = 0.01, seed: int = 2) -> ConvNet:
-        """Minimise the logistic loss: Adam for the filters, Adagrad for the embeddings that a batch touches."""
+        """Minimise the logistic loss: Adam for the filters, Adagrad for the embeddings that a batch touches.
+
+        Few texts are gone through more often, to make ``LEAST_STEPS`` steps.
+        """
+        epochs = max(epochs, -(-LEAST_STEPS * batch // max(len(texts), 1)))
         rng = np.random.default_rng(seed)
         dense = [k for k in self.parts if k != "embedding"]
         moments = {k: (np.zeros_like(self.parts[k]), np.zeros_like(self.parts[k])) for k in dense}
