@@ -33,17 +33,24 @@ def line_fails(line: Column) -> Column:
     return (symbols * 25 > n) | (marks * 12 > n) | line.rlike(BOILERPLATE)
 
 
-def repeated_words(windows: Column, n_words: Column) -> Column:
-    """Words inside windows that occur at least twice, from the windows' hashes in text order."""
-    numbered = F.transform(windows, lambda hash, at: F.struct(hash.alias("h"), at.alias("at")))
-    ordered = F.array_sort(numbered)
-    size = F.size(ordered)
-    again = F.zip_with(F.slice(ordered, 1, size - 1), F.slice(ordered, 2, size - 1), lambda a, b: F.when(a.h == b.h, F.array(a["at"], b["at"])))
-    places = F.array_sort(F.array_distinct(F.flatten(F.filter(again, lambda x: x.isNotNull()))))
+def with_repeated_words(df: DataFrame) -> DataFrame:
+    """Replace ``windows``, the hashes of all word windows in text order, by ``n_repeat_words``.
+
+    That is the number of words inside windows that occur at least twice. Each
+    step is a column of its own, so Spark works it out once; texts without a
+    repeated window skip them all.
+    """
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    ordered = F.when(repeats, F.array_sort(F.transform("windows", lambda hash, at: F.struct(hash.alias("h"), at.alias("at")))))
+    size = F.size("_ordered")
+    pairs = F.zip_with(F.slice("_ordered", 1, size - 1), F.slice("_ordered", 2, size - 1), lambda a, b: F.when(a.h == b.h, F.array(a["at"], b["at"])))
+    places = F.when(F.col("_ordered").isNotNull(), F.array_sort(F.array_distinct(F.flatten(F.filter(pairs, lambda x: x.isNotNull())))))
     # Each window adds what lies beyond the one before it, at most its whole width.
-    gaps = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places) - 1), lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW)))
-    covered = F.aggregate(gaps, F.lit(REPEAT_WINDOW).cast("long"), lambda total, gap: total + gap)
-    return F.when((n_words >= REPEAT_WINDOW) & (F.size(F.array_distinct(windows)) < F.size(windows)), covered).otherwise(F.lit(0).cast("long"))
+    last = F.size("_places") - 1
+    gaps = F.zip_with(F.slice("_places", 1, last), F.slice("_places", 2, last), lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW)))
+    covered = F.when(F.col("_places").isNotNull(), F.aggregate(gaps, F.lit(REPEAT_WINDOW).cast("long"), lambda total, gap: total + gap))
+    staged = df.withColumn("_ordered", ordered).drop("windows").withColumn("_places", places).drop("_ordered")
+    return staged.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_places")
 
 
 def text_rules(docs: DataFrame) -> DataFrame:
@@ -52,7 +59,7 @@ def text_rules(docs: DataFrame) -> DataFrame:
     split = whole.select(
         "doc_id", "text",
         F.filter(F.split("text", BLANK), lambda w: w != "").alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: F.length(F.regexp_replace(line, BLANK, "")) > 0).alias("lines"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     last = F.size("words") - REPEAT_WINDOW + 1
     windows = F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda at: F.xxhash64(F.slice("words", at, REPEAT_WINDOW)))).otherwise(F.array().cast("array<bigint>"))
@@ -60,14 +67,14 @@ def text_rules(docs: DataFrame) -> DataFrame:
     measured = split.select(
         "doc_id",
         _size(F.col("words")).alias("n_words"),
-        F.length(F.regexp_replace("text", BLANK, "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         windows.alias("windows"),
         F.length(F.array_join("lines", "")).cast("long").alias("line_chars"),
         F.length(F.array_join(passed, "")).cast("long").alias("clean_chars"),
     )
-    counted = measured.withColumn("n_repeat_words", repeated_words(F.col("windows"), F.col("n_words")))
+    counted = with_repeated_words(measured)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
