@@ -61,8 +61,6 @@ def text_rules(docs: DataFrame) -> DataFrame:
         F.filter(F.split("text", BLANK), lambda w: w != "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
-    last = F.size("words") - REPEAT_WINDOW + 1
-    windows = F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda at: F.xxhash64(F.slice("words", at, REPEAT_WINDOW)))).otherwise(F.array().cast("array<bigint>"))
     passed = F.filter("lines", lambda line: ~line_fails(line))
     measured = split.select(
         "doc_id",
@@ -70,10 +68,14 @@ def text_rules(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        windows.alias("windows"),
+        F.transform("words", lambda w: F.xxhash64(w)).alias("windows"),
         F.length(F.array_join("lines", "")).cast("long").alias("line_chars"),
         F.length(F.array_join(passed, "")).cast("long").alias("clean_chars"),
     )
+    # Hashes of one word, then of 2, 4 and 8 in a row, each from two of the step before.
+    for width in (1, 2, 4):
+        n = F.greatest(F.size("windows") - width, F.lit(0))
+        measured = measured.withColumn("windows", F.zip_with(F.slice("windows", 1, n), F.slice("windows", width + 1, n), lambda a, b: F.xxhash64(a, b)))
     counted = with_repeated_words(measured)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return counted.select(
