@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsentry.operators.correlation import pearson_pairs
 from cardsentry.operators.encode import OneHotVocabulary
 from cardsentry.plans.model_jobs import gain_importance
+from cardsentry.plans.resample_jobs import smote_nc_oversample
 from cardsentry.sources.sinks import read_csv, write_csv
 from cardsentry.streaming.submissions import run_submission_stream
 from tests.conftest import data_dir
@@ -72,3 +73,13 @@ def test_stream_keeps_late_and_drops_repeated_submissions(spark, tmp_path):
     assert {i for i, _ in at_once} == {1, 2, 3, 4, 5}
     # The last payment's history is complete in both, whatever the deliveries were.
     assert in_parts[-1] == at_once[-1]
+
+
+def test_mixed_oversampling_invents_no_category(spark):
+    base = data_dir("sf0.001")
+    made = smote_nc_oversample(spark, base)
+    known = spark.read.parquet(f"{base}/payments.parquet")
+    assert made.count() > 0
+    for column in ("channel", "merchant_category"):
+        values = {r[0] for r in known.select(column).distinct().collect()}
+        assert {r[0] for r in made.select(column).distinct().collect()} <= values
