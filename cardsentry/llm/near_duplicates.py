@@ -172,8 +172,11 @@ class Groups:
         return rows.join(roots, column, "left").withColumn(name, F.coalesce("_root", column)).drop("_root")
 
     def link(self, pairs: DataFrame) -> None:
-        edges = pairs.select("a", "b") if self.roots is None else pairs.select("a", "b").union(self.roots.toDF("a", "b"))
-        self.roots = connected(edges)
+        # Written first: finding groups reads the links many times, and the full sets behind them are costly.
+        edges = written(pairs.select("a", "b"), "confirmed")
+        if edges.isEmpty():
+            return
+        self.roots = connected(edges if self.roots is None else edges.union(self.roots.toDF("a", "b")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
