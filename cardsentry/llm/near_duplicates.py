@@ -4,9 +4,11 @@ Documents with the same set of word shingles form one class, whatever their
 number. Classes are posted under each (coordinate, value) pair of a prefix of
 their signature; a pair that agrees in enough coordinates of the whole
 signature is compared on its full shingle sets. Classes are grown into groups
-as links are confirmed: members of a long posting list are first tested
-against the list's first class only, and afterwards only pairs that are still
-in different groups count, so a large family costs links, not pairs.
+as links are confirmed: members of a posting list are first tested against the
+list's most typical class only. Afterwards only pairs that are still in
+different groups count, and of those only the ones whose shingles found
+elsewhere could make them similar enough, so a large family costs links, not
+pairs.
 """
 
 from __future__ import annotations
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.common import BLANKS, WordHasher, byte_set, documents, keep_ids, mix, row_blocks, text_bytes, written
 
-COORDINATES = 64
+COORDINATES = 96
 PREFIX = 10
-BAND = 3
+BAND = 4
 #: How many pairs of two groups are compared on full sets in one go, best signatures first; then all.
-TESTED_AT_ONCE = (1, 16, 256, None)
+TESTED_AT_ONCE = (1, 64, None)
+BROADCAST_BYTES = 32 << 20
 WORD_BYTES = ~byte_set(BLANKS)
 
 
@@ -78,8 +81,10 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                     classes.append(_class_of(s))
                     packed.append(values.astype(np.uint8).tobytes())
                     posts.append(values[:PREFIX] + (np.arange(PREFIX) << 32))
-                    runs = values[: COORDINATES // BAND * BAND].reshape(-1, BAND)
-                    bands.append(mix((runs * [1, 1 << 20, 1 << 40]).sum(axis=1).astype(np.uint64) * np.uint64(64) + np.arange(len(runs), dtype=np.uint64)).astype(np.int64))
+                    run = np.arange(COORDINATES // BAND, dtype=np.uint64)
+                    for column in values.reshape(-1, BAND).T.astype(np.uint64):
+                        run = mix(run * np.uint64(0x2545F4914F6CDD1D) + column)
+                    bands.append(run.astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(packed, pa.binary()), pa.array(posts, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "node", "signature", "posts", "bands"],
@@ -109,10 +114,9 @@ def with_collisions(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     return near.select("a", "b", "signature_a", "signature_b").mapInArrow(count, "a bigint, b bigint, same int")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) with 100 * intersection >= percent * union of their full shingle sets."""
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-nodes")
-    some_doc = keep_ids(nodes.select("node", "row_key"), wanted, "node").select("row_key").distinct()
+def full_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) of the classes in ``wanted``, each read from one of its documents."""
+    some_doc = keep_ids(nodes.select("node", "row_key"), written(wanted, "near-nodes"), "node").select("row_key").distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WORD_BYTES)
@@ -121,6 +125,30 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, p
                 found = [s for s in shingle_sets(*text_bytes(part.column(0)), hasher, words) if len(s)]
                 yield pa.RecordBatch.from_arrays([pa.array([_class_of(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], names=["node", "shingles"])
 
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("row_key"), "text")
+    full = keep_ids(rows, some_doc, "row_key").select("text").mapInArrow(sets, "node bigint, shingles binary")
+    return written(full.dropDuplicates(["node"]), "near-sets")
+
+
+def shared_sizes(sets: DataFrame) -> DataFrame:
+    """(node, n, shared): size of each set, and how many of its shingles are in another set too."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
+                values = np.frombuffer(shingles.as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), node)), pa.array(values)], names=["node", "shingle"])
+
+    places = sets.mapInArrow(rows, "node bigint, shingle bigint")
+    alone = places.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
+    alone = alone.groupBy("node").agg(F.count("*").alias("alone"))
+    size = (F.length("shingles") / 8).cast("long")
+    return sets.select("node", size.alias("n")).join(alone, "node", "left").select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with 100 * intersection >= percent * union of their full shingle sets."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -130,11 +158,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, p
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("row_key"), "text")
-    full = keep_ids(rows, some_doc, "row_key").select("text").mapInArrow(sets, "node bigint, shingles binary").dropDuplicates(["node"])
-    full = written(full, "near-sets")
-    side = lambda name: full.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
+    small = (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.select("a", "b").repartition(tasks, "a", "b")
+    for name in ("a", "b"):
+        side = sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
+        pairs = pairs.join(F.broadcast(side) if small else side, name)
+    return pairs.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -198,19 +228,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = written(nodes, "classes")
     groups = Groups()
 
+    # The class whose postings are the most common ones stands nearest to the rest of its list.
     posts = nodes.select("node", F.explode("posts").alias("post"))
-    shared = posts.groupBy("post").agg(F.count("*").alias("n"), F.min("node").alias("a")).where("n > 1")
-    first = posts.join(shared, "post").where("node <> a").select("a", F.col("node").alias("b"))
+    shared = posts.groupBy("post").agg(F.count("*").alias("n")).where("n > 1")
+    weight = F.sum("n").over(Window.partitionBy("node"))
+    posts = written(posts.join(shared, "post").select("post", "node", weight.alias("weight")), "posts")
+    typical = posts.groupBy("post").agg(F.max_by("node", F.struct("weight", "node")).alias("a"))
+    first = posts.join(typical, "post").where("node <> a").select("a", F.col("node").alias("b"))
     stars = with_collisions(first.distinct(), nodes, percent).groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a"))
     stars = written(stars, "stars")
-    groups.link(confirmed(stars, docs, nodes, words, percent))
+    ends = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    groups.link(confirmed(stars, full_sets(ends, docs, nodes, words), percent))
 
     # A pair that is similar enough agrees in some run of coordinates too; these lists are short unless texts are alike.
     bands = groups.of(nodes.select("node", F.explode("bands").alias("band")), "node", "root")
     mixed = bands.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
     bands = written(bands.join(mixed, "band", "left_semi"), "bands")
-    side = lambda name: bands.select("band", F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
-    across = side("a").join(side("b"), "band").where("a < b AND root_a <> root_b").select("a", "b").distinct()
+    sets = full_sets(bands.select("node").distinct(), docs, nodes, words)
+    # Two sets have at most their shingles found elsewhere in common.
+    able = written(shared_sizes(sets).where(F.col("shared") * 100 >= F.col("n") * percent), "able")
+    bands = bands.join(able, "node")
+    side = lambda name: bands.select("band", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", "shared")))
+    common = F.least("shared_a", "shared_b")
+    may_link = common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent
+    across = side("a").join(side("b"), "band").where("node_a < node_b AND root_a <> root_b").where(may_link)
+    across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     open_pairs = written(with_collisions(across, nodes, percent), "open-pairs")
     for most in TESTED_AT_ONCE:
         open_pairs = groups.of(groups.of(open_pairs.select("a", "b", "same"), "a", "root_a"), "b", "root_b").where("root_a <> root_b")
@@ -219,7 +261,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if open_pairs.isEmpty():
             break
         tested = F.lit(True) if most is None else F.col("place") <= most
-        groups.link(confirmed(open_pairs.where(tested), docs, nodes, words, percent))
+        groups.link(confirmed(open_pairs.where(tested), sets, percent))
         open_pairs = open_pairs.where(~tested)
 
     rooted = written(groups.of(nodes.select("node", "first_doc"), "node", "root"), "roots")
