@@ -28,6 +28,8 @@ BAND = 4
 #: How many pairs of two groups are compared on full sets in one go, best signatures first; then all.
 TESTED_AT_ONCE = (1, 64, None)
 BROADCAST_BYTES = 32 << 20
+#: A shingle in so many sets at most brings these sets together directly.
+RARE = 64
 WORD_BYTES = ~byte_set(BLANKS)
 
 
@@ -130,8 +132,8 @@ def full_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, words: int)
     return written(full.dropDuplicates(["node"]), "near-sets")
 
 
-def shared_sizes(sets: DataFrame) -> DataFrame:
-    """(node, n, shared): size of each set, and how many of its shingles are in another set too."""
+def places(sets: DataFrame) -> DataFrame:
+    """(node, shingle): one row for each shingle of each set."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,11 +141,48 @@ def shared_sizes(sets: DataFrame) -> DataFrame:
                 values = np.frombuffer(shingles.as_py(), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), node)), pa.array(values)], names=["node", "shingle"])
 
-    places = sets.mapInArrow(rows, "node bigint, shingle bigint")
-    alone = places.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
-    alone = alone.groupBy("node").agg(F.count("*").alias("alone"))
-    size = (F.length("shingles") / 8).cast("long")
-    return sets.select("node", size.alias("n")).join(alone, "node", "left").select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    return sets.mapInArrow(rows, "node bigint, shingle bigint")
+
+
+def less(sizes: DataFrame, column: str, rows: DataFrame, name: str) -> DataFrame:
+    """``sizes`` with ``name``: the size in ``column`` less the number of ``rows`` of the class."""
+    gone = rows.groupBy("node").agg(F.count("*").alias("_gone"))
+    return sizes.join(gone, "node", "left").withColumn(name, F.col(column) - F.coalesce("_gone", F.lit(0))).drop("_gone")
+
+
+def able_pairs(groups: Groups, bands: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may be similar enough, from ``bands`` (band, node).
+
+    Two sets have at most those shingles in common that are found in other
+    sets too. A pair that shares a rare shingle (in ``RARE`` sets at most) is
+    found by the rarest one, which is among the first of both sets: else too
+    few shingles would follow it. Any other pair has only frequent shingles in
+    common, so most members of a large family of alike texts are ruled out one
+    by one, not in pairs.
+    """
+    count = lambda rows: rows.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("sets"))
+    sizes = sets.select("node", (F.length("shingles") / 8).cast("long").alias("n"))
+    able = less(sizes, "n", count(places(sets)).where("sets = 1"), "shared").where(F.col("shared") * 100 >= F.col("n") * percent)
+    able = written(able.select("node", "n"), "able")
+
+    rows = places(sets.join(able, "node", "left_semi"))
+    counts = written(count(rows), "shingles")
+    rare = written(rows.join(counts.where(F.col("sets").between(2, RARE)).select("shingle", "sets"), "shingle"), "rare")
+    sizes = less(less(able, "n", counts.where("sets = 1"), "shared"), "shared", rare, "frequent")
+    sizes = written(groups.of(sizes, "node", "root"), "able")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("sets", "shingle"))
+    least = F.ceil(F.col("n") * percent / 100)
+    first = rare.join(sizes, "node").withColumn("place", place).where(F.col("place") <= F.col("shared") - least + 1)
+
+    def meeting(keys: DataFrame, key: str, common: str) -> DataFrame:
+        ends = keys.select(key, "node").join(sizes, "node")
+        side = lambda name: ends.select(key, *(F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", common)))
+        most = F.least(f"{common}_a", f"{common}_b")
+        may_link = most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent
+        pairs = side("a").join(side("b"), key).where("node_a < node_b AND root_a <> root_b").where(may_link)
+        return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+    return meeting(bands, "band", "frequent").union(meeting(first, "shingle", "shared")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -245,15 +284,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     mixed = bands.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
     bands = written(bands.join(mixed, "band", "left_semi"), "bands")
     sets = full_sets(bands.select("node").distinct(), docs, nodes, words)
-    # Two sets have at most their shingles found elsewhere in common.
-    able = written(shared_sizes(sets).where(F.col("shared") * 100 >= F.col("n") * percent), "able")
-    bands = bands.join(able, "node")
-    side = lambda name: bands.select("band", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", "shared")))
-    common = F.least("shared_a", "shared_b")
-    may_link = common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent
-    across = side("a").join(side("b"), "band").where("node_a < node_b AND root_a <> root_b").where(may_link)
-    across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    open_pairs = written(with_collisions(across, nodes, percent), "open-pairs")
+    open_pairs = written(with_collisions(able_pairs(groups, bands, sets, percent), nodes, percent), "open-pairs")
     for most in TESTED_AT_ONCE:
         open_pairs = groups.of(groups.of(open_pairs.select("a", "b", "same"), "a", "root_a"), "b", "root_b").where("root_a <> root_b")
         ends = Window.partitionBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).orderBy(F.desc("same"), "a", "b")
