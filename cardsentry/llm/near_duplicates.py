@@ -150,7 +150,7 @@ def less(sizes: DataFrame, column: str, rows: DataFrame, name: str) -> DataFrame
     return sizes.join(gone, "node", "left").withColumn(name, F.col(column) - F.coalesce("_gone", F.lit(0))).drop("_gone")
 
 
-def able_pairs(groups: Groups, bands: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def able_pairs(groups: Groups, nodes: DataFrame, bands: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different groups that may be similar enough, from ``bands`` (band, node).
 
     Two sets have at most those shingles in common that are found in other
@@ -174,15 +174,17 @@ def able_pairs(groups: Groups, bands: DataFrame, sets: DataFrame, percent: int)
     least = F.ceil(F.col("n") * percent / 100)
     first = rare.join(sizes, "node").withColumn("place", place).where(F.col("place") <= F.col("shared") - least + 1)
 
-    def meeting(keys: DataFrame, key: str, common: str) -> DataFrame:
-        ends = keys.select(key, "node").join(sizes, "node")
-        side = lambda name: ends.select(key, *(F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", common)))
+    def meeting(ends: DataFrame, key: str, common: str, *more: str) -> DataFrame:
+        side = lambda name: ends.select(key, *(F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", common, *more)))
         most = F.least(f"{common}_a", f"{common}_b")
         may_link = most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent
         pairs = side("a").join(side("b"), key).where("node_a < node_b AND root_a <> root_b").where(may_link)
+        if more:  # a pair that agrees in several bands comes from the first of them only
+            pairs = pairs.where("array_intersect(bands_a, bands_b)[0] = band")
         return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
-    return meeting(bands, "band", "frequent").union(meeting(first, "shingle", "shared")).distinct()
+    banded = bands.select("band", "node").join(sizes, "node").join(nodes.select("node", "bands"), "node")
+    return meeting(banded, "band", "frequent", "bands").union(meeting(first, "shingle", "shared")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -284,7 +286,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     mixed = bands.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
     bands = written(bands.join(mixed, "band", "left_semi"), "bands")
     sets = full_sets(bands.select("node").distinct(), docs, nodes, words)
-    open_pairs = written(with_collisions(able_pairs(groups, bands, sets, percent), nodes, percent), "open-pairs")
+    open_pairs = written(with_collisions(able_pairs(groups, nodes, bands, sets, percent), nodes, percent), "open-pairs")
     for most in TESTED_AT_ONCE:
         open_pairs = groups.of(groups.of(open_pairs.select("a", "b", "same"), "a", "root_a"), "b", "root_b").where("root_a <> root_b")
         ends = Window.partitionBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).orderBy(F.desc("same"), "a", "b")
