@@ -4,7 +4,7 @@ Besides assignments, access keys and long hexadecimal strings, every long
 unbroken string is a candidate. A window slides over it while the counts of
 its characters are updated by one character at a time; where the Shannon
 entropy reaches the bound of the string's character class, it is reported,
-unless the allow-list names it.
+unless the allow-list names that part.
 """
 
 from __future__ import annotations
@@ -27,15 +27,25 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-#: Character classes with the entropy in bits that a window of 20 characters must reach.
+#: Character classes, first match counts, with the entropy in bits that a window of 20 characters must reach. About 1% of
+#: random windows of a class stay below it. Words with a number, alone or joined to names and paths, need more.
 ENTROPY_BOUNDS = (
     (re.compile(r"[0-9]+"), math.inf),
-    (re.compile(r"[0-9a-fA-F]+"), 3.0),
-    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.6),
-    (re.compile(r".*"), 3.9),
+    (re.compile(r"[0-9a-fA-F]+"), 2.9),
+    (re.compile(r"[a-z]+[0-9]+|[A-Z]+[0-9]+"), 3.6),
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.4),
+    (re.compile(r"(?!.*(?:[0-9][A-Za-z]|[A-Z][a-z][A-Z0-9])).*"), 3.9),
+    (re.compile(r".*"), 3.64),
 )
-#: Strings that look random but are public or made up: identifiers in UUID form, ordered alphabets, placeholders, checksums' names.
-ALLOWED = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?i:.*(?:0123456789|abcdefgh|example|placeholder|xxxx|sha(?:256|384|512)-).*)")
+_PUBLIC = r"0123456789|abcdefgh|example|placeholder|x{4,64}"
+#: Parts that are public or made up and say nothing of the rest: identifiers in UUID form, checksums with their names, and names such as 'examples' or 'placeholder_1'.
+ALLOWED_PARTS = re.compile(
+    r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])"
+    r"|(?i:sha256-(?:[0-9a-f]{64}|[a-z0-9+/_-]{1,43}=?)|sha384-(?:[0-9a-f]{96}|[a-z0-9+/_-]{1,64})|sha512-(?:[0-9a-f]{128}|[a-z0-9+/_-]{1,86}={0,2}))"
+    rf"|(?<![A-Za-z0-9])(?:[A-Z]?[a-z]{{2,12}})?(?i:{_PUBLIC})(?:[A-Z]?[a-z]{{0,20}}|[A-Z]{{0,20}})[0-9]{{0,3}}(?![A-Za-z0-9])"
+)
+#: A string with one of these inside, not as a name of its own, is an ordered alphabet or a made-up key.
+ALLOWED = re.compile(rf"(?i:{_PUBLIC})")
 
 _PART = [n * math.log2(n) if n else 0.0 for n in range(WINDOW + 1)]
 
@@ -45,27 +55,41 @@ def peak_entropy(text: str, window: int = WINDOW) -> float:
     counts: dict[str, int] = {}
     total = best = 0.0  # total: sum of n * log2(n) over the counts in the window
     for i, c in enumerate(text):
-        n = counts.get(c, 0)
-        counts[c] = n + 1
-        total += _PART[n + 1] - _PART[n]
         if i >= window:
             old = text[i - window]
             n = counts[old]
             counts[old] = n - 1
             total += _PART[n - 1] - _PART[n]
+        n = counts.get(c, 0)
+        counts[c] = n + 1
+        total += _PART[n + 1] - _PART[n]
         if i >= window - 1:
             best = max(best, math.log2(window) - total / window)
     return best
 
 
-def looks_random(text: str) -> bool:
-    """Whether a candidate has digits and letters, is not allowed, and reaches its class's bound."""
-    if not re.search("[0-9]", text) or not re.search("[A-Za-z]", text) or ALLOWED.fullmatch(text):
+def _random_part(text: str) -> bool:
+    if len(text) < WINDOW or not re.search("[0-9]", text) or not re.search("[A-Za-z]", text) or ALLOWED.search(text):
         return False
-    bound = next(bound for kind, bound in ENTROPY_BOUNDS if kind.fullmatch(text))
+    rest = HEX_STRING.sub("", text) or text  # a hexadecimal string is a finding of its own; the path around it is judged by its names
+    bound = next(bound for kind, bound in ENTROPY_BOUNDS if kind.fullmatch(rest))
     return peak_entropy(text) >= bound
 
 
+def looks_random(text: str) -> bool:
+    """Whether a part of a candidate has digits and letters, is not allowed, and reaches its class's bound.
+
+    Allowed parts are cut out first, so a key below a folder 'example' counts.
+    What is left is judged as it is, and by its unbroken letters and digits;
+    long hexadecimal strings among these are findings of their own.
+    """
+    for part in ALLOWED_PARTS.split(text):
+        unbroken = (p for p in re.findall("[A-Za-z0-9]{20,}", part) if not HEX_STRING.fullmatch(p))
+        if _random_part(part) or any(map(_random_part, unbroken)):
+            return True
+    return False
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """(start, end, number of its kind) of all findings in characters, in order. Null: none."""
     if not text:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,23 @@ def test_secrets_are_found_and_redacted(spark):
     assert [r.text for r in credentials.redacted(rows).orderBy("doc_id").collect()][1:] == [None, "clean"]
 
 
+def test_short_random_keys_are_found():
+    """All keys here are random strings made up for the test."""
+    rng = random.Random(3)
+    for chars in (string.ascii_letters + string.digits, string.ascii_lowercase + string.digits):
+        keys = ["".join(rng.choices(chars, k=19)) + "7" for _ in range(2000)]
+        for folder in ("", "example/", "keys/v1/"):
+            missed = [k for k in keys if not credentials.find_secrets(f"see {folder}{k} there")]
+            assert len(missed) < 0.03 * len(keys), (folder, len(missed))
+
+
+def test_public_strings_are_no_secrets():
+    """The keys here are made up for the test or come from public manuals."""
+    public = ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "users/123e4567-e89b-12d3-a456-426614174000", "docs/examples/GettingStarted/Part2", "x1" + "=" * 40]
+    public.append("sha256-" + "q7Rz" * 10 + "Lk0=")
+    assert [t for t in public if credentials.find_secrets(t)] == []
+
+
 def test_text_rules_match_brute_force(docs):
     for r in quality_rules.text_rules(docs).collect():
         text = ODD[r.doc_id] or ""
