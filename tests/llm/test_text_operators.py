@@ -129,6 +129,27 @@ def test_licences_are_named_or_inherited(spark):
     assert got == {"a/LICENSE": ("MIT", "own"), "a/b/c.txt": ("MIT", "inherited"), "a/b/d.txt": ("Apache-2.0", "own"), "e/f.txt": (None, None), "e/g.txt": (None, None)}
 
 
+def test_full_texts_headers_tags_and_grants_are_recognised(spark):
+    """The owners named here are made up for the test."""
+    full = {name: (licenses.TEXTS / f"{file}.txt").read_text() for name, file, _ in licenses.FULL_TEXTS if name not in ("AGPL-3.0",) and (name == "CC-BY-SA-4.0" or file != "CC-BY-SA-4.0")}
+    body = full["MIT"].split("\n\n", 2)[2].replace(" to any", "\n * to any")
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n"
+    files = {f"{name}/LICENSE": (text, name, "own") for name, text in full.items()}
+    files |= {f"{name}/src/a.txt": ("plain text", name, "inherited") for name in full}
+    files |= {
+        "x/untitled/LICENSE": (f"Copyright 2020 Ann Example\n\n{body}", "MIT", "own"),
+        "x/untitled/a.txt": (None, "MIT", "inherited"),
+        "x/tag.py": ("# SPDX-License-Identifier: MIT\nprint(1)", "MIT", "own"),
+        "x/tags.c": ("/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */\nint a;", "(GPL-2.0-only OR MIT)", "own"),
+        "x/gnu.py": (f"{gnu}\nprint(1)\n" * 2, "GPL-3.0", "own"),
+        "x/long.txt": ("The tool by Ann Example was first released under the MIT License in 2010 and has since found many users in the whole world.", "MIT", "own"),
+        "x/none.txt": ("The driving license of the captain was lost under the old bridge.", None, None),
+    }
+    rows = [(path, text) for path, (text, *_) in files.items()]
+    got = {r.path: (r.license, r.origin) for r in licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: tuple(want) for path, (_, *want) in files.items()}
+
+
 @pytest.mark.parametrize("module,column", [(quality, "quality"), (toxicity, "toxic")])
 def test_classifiers_learn_from_labels(spark, tmp_path, module, column):
     """Made-up texts; label 1 marks those that contain a certain word."""
