@@ -54,7 +54,10 @@ def with_repeated_words(df: DataFrame) -> DataFrame:
 
 
 def text_rules(docs: DataFrame) -> DataFrame:
-    """Per document the statistics of its text and the verdict ``kept``. Null and blank texts have no words and fail."""
+    """Per document the statistics of its text, the verdict ``kept`` and ``clean_text``, the text without the lines that fail.
+
+    Null and blank texts have no words and fail; blank lines stay in ``clean_text``.
+    """
     whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     split = whole.select(
         "doc_id", "text",
@@ -71,6 +74,7 @@ def text_rules(docs: DataFrame) -> DataFrame:
         F.transform("words", lambda w: F.xxhash64(w)).alias("windows"),
         F.length(F.array_join("lines", "")).cast("long").alias("line_chars"),
         F.length(F.array_join(passed, "")).cast("long").alias("clean_chars"),
+        F.array_join(F.filter(F.split("text", "\n"), lambda line: ~line_fails(line)), "\n").alias("clean_text"),
     )
     # Hashes of one word, then of 2, 4 and 8 in a row, each from two of the step before.
     for width in (1, 2, 4):
@@ -82,9 +86,10 @@ def text_rules(docs: DataFrame) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & (100 * F.col("clean_chars") >= LEAST_KEPT_PERCENT * F.col("line_chars"))).alias("kept"),
+        "clean_text",
     )
 
 
 def apply_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics and rule verdict of every document."""
-    return text_rules(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    return text_rules(spark.read.parquet(f"{base_dir}/documents.parquet")).drop("clean_text")

@@ -123,6 +123,12 @@ def test_text_rules_match_brute_force(docs):
     assert quality_rules.text_rules(docs.limit(0)).count() == 0
 
 
+def test_failing_lines_are_removed_from_the_text(spark):
+    texts = ["First line.\n\nAll rights reserved.\nHome | News | Shop | Help\nLast line.", "Nothing to\n\nremove.\n", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.clean_text for r in quality_rules.text_rules(rows).collect()} == {0: "First line.\n\nLast line.", 1: texts[1], 2: ""}
+
+
 def test_licences_are_named_or_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "no notice here"), ("a/b/d.txt", "text\nLicensed under the Apache License, Version 2.0.\nmore text of this file"), ("e/f.txt", None), ("e/g.txt", "a license to chill")]
     got = {r.path: (r.license, r.origin) for r in licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
