@@ -65,6 +65,18 @@ def row_blocks(batch: pa.RecordBatch, column: str, size: int = 4 * SEGMENT) -> I
         at = to
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, a run of bytes in ``inside`` within one row, and per row the index of its first word."""
+    at = inside[data]
+    first, last = at.copy(), at.copy()
+    first[1:] &= ~at[:-1]
+    last[:-1] &= ~at[1:]
+    cuts = offsets[(offsets > 0) & (offsets < len(data))]
+    first[cuts], last[cuts - 1] = at[cuts], at[cuts - 1]
+    start = np.flatnonzero(first)
+    return start, np.flatnonzero(last) + 1, np.searchsorted(start, offsets)
+
+
 def byte_set(chars: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(chars)] = True
