@@ -45,7 +45,7 @@ class Node:
 
     @property
     def is_leaf(self) -> bool:
-        return self.left is None or self.right is None
+        return self.left is None and self.right is None
 
 
 @dataclass
@@ -125,16 +125,16 @@ def input_columns(features: DataFrame, feature_columns) -> list:
     return out
 
 
-def fixed_branch(n: Node, known_features) -> int | None:
-    """The child every row takes at a node that cannot test a row, else None.
+def fixed_side(n: Node, known_features) -> str | None:
+    """The side every row takes at a node that cannot test a row, else None.
 
     A node with no feature or no split value sends every row right; a
     feature outside the model's inputs has value 0, so its branch is fixed.
     """
     if n.feature is None or n.split is None:
-        return n.right
+        return "right"
     if n.feature not in known_features:
-        return n.left if 0.0 < n.split else n.right
+        return "left" if 0.0 < n.split else "right"
     return None
 
 
@@ -154,7 +154,9 @@ def compile_trees(bundle: ModelBundle) -> CompiledTrees:
     idx = {name: i for i, name in enumerate(bundle.feature_columns)}
     d = len(bundle.feature_columns)
     ids = sorted(bundle.trees)
-    width = max((max(t) + 1 for t in bundle.trees.values()), default=1)
+    # The last place of every tree is the empty leaf that a missing child stands for.
+    empty = max((max(t) + 1 for t in bundle.trees.values()), default=0)
+    width = empty + 1
     shape = (len(ids), width)
     feature, split = np.full(shape, d), np.full(shape, np.inf)
     left, right, value = np.full(shape, -1), np.full(shape, -1), np.zeros(shape)
@@ -169,15 +171,17 @@ def compile_trees(bundle: ModelBundle) -> CompiledTrees:
             if n.is_leaf:
                 value[row, node_id] = float(n.leaf or 0.0)
                 return
-            left[row, node_id], right[row, node_id] = n.left, n.right
-            fixed = fixed_branch(n, idx)
-            if fixed is not None:
-                # Always the fixed child: compare the constant-0 column with +/-inf.
-                feature[row, node_id], split[row, node_id] = d, (np.inf if fixed == n.left else -np.inf)
+            left[row, node_id], right[row, node_id] = (empty if c is None else c for c in (n.left, n.right))
+            side = fixed_side(n, idx)
+            if side is not None:
+                # Always the same child: compare the constant-0 column with +/-inf.
+                feature[row, node_id], split[row, node_id] = d, (np.inf if side == "left" else -np.inf)
             else:
                 feature[row, node_id], split[row, node_id] = idx[n.feature], float(n.split)
-            visit(n.left, level + 1)
-            visit(n.right, level + 1)
+            depth = max(depth, level + 1)
+            for child in (n.left, n.right):
+                if child is not None:
+                    visit(child, level + 1)
 
         visit(0, 0)
     return CompiledTrees(feature, split, left, right, value, depth)
@@ -256,6 +260,8 @@ def compile_leaves(bundle: ModelBundle) -> list:
         nodes = bundle.trees[tid]
 
         def walk(node_id, path):
+            if node_id is None:  # a missing child: a leaf that adds nothing
+                return
             n = nodes[node_id]
             if n.is_leaf:
                 feats, conds, shares = [], {}, {}
@@ -267,14 +273,15 @@ def compile_leaves(bundle: ModelBundle) -> list:
                     shares[f] *= share
                 leaves.append(Leaf(float(n.leaf or 0.0), feats, [conds[f] for f in feats], [shares[f] for f in feats]))
                 return
-            fixed = fixed_branch(n, idx)
-            if fixed is not None:
-                walk(fixed, path)
+            side = fixed_side(n, idx)
+            if side is not None:
+                walk(n.left if side == "left" else n.right, path)
                 return
             f = idx[n.feature]
             cover = n.cover if n.cover else 1.0
-            for child, left in ((n.left, True), (n.right, False)):
-                share = nodes[child].cover / cover if cover else 0.5
+            for child, other, left in ((n.left, n.right, True), (n.right, n.left, False)):
+                # With one child missing, the other's rows are those that its own cover counts.
+                share = nodes[child].cover / cover if child is not None else 1.0 - nodes[other].cover / cover
                 walk(child, path + [(f, float(n.split), left, share)])
 
         walk(0, [])

@@ -86,10 +86,11 @@ def read_transactions(spark: SparkSession, path: str, labelled: bool = True, fmt
     whole read.
     """
     from cardsentry.sources.schemas import PAYMENTS, PENDING_PAYMENTS
+    from cardsentry.sources.sinks import read_csv
 
     utc(spark)
     schema = PAYMENTS if labelled else T.StructType([f for f in PENDING_PAYMENTS.fields if f.name != "batch_id"])
     kind = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if kind == "csv":
-        return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return read_csv(spark, path, schema)
     return spark.read.schema(schema).parquet(path)

@@ -30,14 +30,19 @@ def leaf(i, v, cover):
 
 
 def value_of_set(nodes, x, names, S, node=0):
+    if node is None:  # a missing child is a leaf without a value
+        return 0.0
     n = nodes[node]
-    if n.is_leaf:
-        return n.leaf
+    if n.left is None and n.right is None:
+        return n.leaf or 0.0
+    if n.feature is None or n.split is None:
+        return value_of_set(nodes, x, names, S, n.right)
     if n.feature in S:
         nxt = n.left if x[names.index(n.feature)] < n.split else n.right
         return value_of_set(nodes, x, names, S, nxt)
-    lc, rc = nodes[n.left], nodes[n.right]
-    return (lc.cover * value_of_set(nodes, x, names, S, n.left) + rc.cover * value_of_set(nodes, x, names, S, n.right)) / n.cover
+    left = nodes[n.left].cover if n.left is not None else n.cover - nodes[n.right].cover
+    right = nodes[n.right].cover if n.right is not None else n.cover - nodes[n.left].cover
+    return (left * value_of_set(nodes, x, names, S, n.left) + right * value_of_set(nodes, x, names, S, n.right)) / n.cover
 
 
 def brute_shap(bundle, x):
@@ -91,10 +96,21 @@ def test_single_split_known_answer():
     assert margin.tolist() == pytest.approx([-1.0, 3.0])
 
 
-def test_contributions_match_brute_force_shapley():
+def pruned(rng, nodes):
+    """The tree with some children and features missing."""
+    for n in nodes:
+        if n.left is not None and rng.random() < 0.3:
+            setattr(n, rng.choice(["left", "right", "feature"]), None)
+    return nodes
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_contributions_match_brute_force_shapley(whole):
     rng = random.Random(3)
     names = ["a", "b", "c", "d"]
-    trees = {t: random_tree(rng, names, depth=4) for t in range(4)}
+    trees = {t: random_tree(rng, names, depth=4) for t in range(4 if whole else 30)}
+    if not whole:
+        trees = {t: pruned(rng, nodes) for t, nodes in trees.items()}
     b = bundle_from(trees, names, base=-1.5)
     leaves = tr.compile_leaves(b)
     base = tr.base_value(b, leaves)
@@ -106,18 +122,19 @@ def test_contributions_match_brute_force_shapley():
         assert base == pytest.approx(want_base)
         assert margin[row] == pytest.approx(want_margin)
         assert base + phi[row].sum() == pytest.approx(margin[row])
+    assert tr.tree_margins(xs, tr.compile_trees(b), b.base_margin).tolist() == pytest.approx(margin.tolist())
 
 
 def walk(nodes, values, node=0):
     # A node without a feature or split value sends the row right.
-    n = nodes[node]
-    while not n.is_leaf:
-        if n.feature is None or n.split is None:
-            n = nodes[n.right]
-        else:
-            n = nodes[n.left] if values.get(n.feature, 0.0) < n.split else nodes[n.right]
-    # A leaf without a value adds nothing.
-    return n.leaf or 0.0
+    # A missing child is a leaf, and a leaf without a value adds nothing.
+    while node is not None:
+        n = nodes[node]
+        if n.left is None and n.right is None:
+            return n.leaf or 0.0
+        blind = n.feature is None or n.split is None
+        node = n.right if blind or not values.get(n.feature, 0.0) < n.split else n.left
+    return 0.0
 
 
 def test_ensemble_margin_matches_tree_walk_and_shap(spark):
