@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 
 from cardsentry.operators.features import FeatureSettings
 from cardsentry.session import ship_package
+from cardsentry.sources.artifacts import read_json, write_json
+from cardsentry.sources.schemas import MODEL_TREES
 from cardsentry.sources.tables import read_table
 
 
@@ -92,17 +94,44 @@ def load_bundles(spark, base_dir: str, names=None) -> dict:
     trees = read_trees(spark, base_dir)
     if names is not None:
         trees = trees.filter(F.col("model_name").isin(list(names)))
-    for r in trees.collect():
-        b = bundles.get(r["model_name"])
-        if b is None:
-            continue
-        b.trees.setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = Node(
-            int(r["node_id"]), r["feature"], r["split_value"], r["left_child"], r["right_child"],
-            r["leaf_value"], r["gain"], float(r["cover"]),
-        )
+    add_trees(bundles, trees)
     return bundles
 
 
+def add_trees(bundles: dict, nodes: DataFrame) -> None:
+    """Put the stored nodes of the named models in place; a model's size bounds what is read."""
+    for r in nodes.collect():
+        if r["model_name"] in bundles:
+            bundles[r["model_name"]].trees.setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = Node(
+                int(r["node_id"]), r["feature"], r["split_value"], r["left_child"], r["right_child"],
+                r["leaf_value"], r["gain"], float(r["cover"]),
+            )
+
+
+def save_model(spark, bundle: ModelBundle, path: str, report: dict | None = None) -> str:
+    """Store a model in a new folder: its trees as a table, and inputs, label name, threshold and feature settings as JSON."""
+    rows = [(bundle.model_name, t, n.node_id, n.feature, n.split, n.left, n.right, n.leaf, n.gain, float(n.cover))
+            for t, nodes in bundle.trees.items() for n in nodes.values()]
+    spark.createDataFrame(rows, MODEL_TREES).coalesce(1).write.mode("errorifexists").parquet(f"{path}/trees")
+    about = {
+        "model_name": bundle.model_name, "model_kind": bundle.model_kind, "target": bundle.target, "default_threshold": bundle.default_threshold,
+        "base_margin": bundle.base_margin, "feature_columns": bundle.feature_columns, "feature_settings": bundle.settings.to_dict(),
+    }
+    write_json(spark, f"{path}/manifest", {**about, "report": report or {}})
+    return path
+
+
+def load_model(spark, path: str) -> ModelBundle:
+    """What ``save_model`` stored."""
+    about = read_json(spark, f"{path}/manifest")
+    about.pop("report")
+    settings = about.pop("feature_settings")
+    bundle = ModelBundle(**about, settings=FeatureSettings(
+        settings["new_account_days"], tuple(settings["rolling_windows"]), tuple(settings["categorical_columns"])))
+    add_trees({bundle.model_name: bundle}, spark.read.schema(MODEL_TREES).parquet(f"{path}/trees"))
+    return bundle
+
+
 def load_bundle(spark, base_dir: str, model_name: str) -> ModelBundle:
     bundles = load_bundles(spark, base_dir, [model_name])
     if model_name not in bundles:
@@ -238,8 +267,29 @@ def with_margin(features: DataFrame, bundle: ModelBundle) -> DataFrame:
                 names=["transaction_id", "margin"],
             )
 
-    scored = inputs.mapInArrow(run, MARGIN_SCHEMA)
-    return scored.withColumn("fraud_proba", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
+    return inputs.mapInArrow(run, MARGIN_SCHEMA).withColumn("fraud_proba", probability(bundle))
+
+
+def probability(bundle: ModelBundle) -> F.Column:
+    """Fraud probability by ``margin``: log-odds of boosted trees, but a forest's sum is a share already."""
+    margin = F.col("margin")
+    return F.least(F.greatest(margin, F.lit(0.0)), F.lit(1.0)) if bundle.model_kind == "random_forest" else F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def vector_scores(rows: DataFrame, bundle: ModelBundle, keep=("transaction_id", "is_fraud")) -> DataFrame:
+    """``keep`` columns plus ``score`` for rows whose ``vec`` holds the model's inputs in order."""
+    ship_package(rows.sparkSession)
+    compiled, width, base = compile_trees(bundle), len(bundle.feature_columns), float(bundle.base_margin or 0.0)
+    inputs = rows.select(*keep, F.col("vec").alias("x"))
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                margin = pa.array(tree_margins(_matrix(batch, width), compiled, base))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], margin], names=[*keep, "margin"])
+
+    schema = T.StructType([*inputs.schema.fields[:-1], T.StructField("margin", T.DoubleType())])
+    return inputs.mapInArrow(run, schema).select(*keep, probability(bundle).alias("score"))
 
 
 # ---------------------------------------------------------------- contributions

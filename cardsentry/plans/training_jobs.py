@@ -2,7 +2,7 @@
 candidate comparison, grid search and random search.
 
 Every fit reads written feature tables (the lineage is cut before the
-iterative MLlib jobs) and is scored on the untouched test split.
+iterative jobs) and is scored on the untouched test split.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ import itertools
 import json
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,28 +21,38 @@ from cardsentry.operators import features as fe
 from cardsentry.operators import metrics as mt
 from cardsentry.operators import models as md
 from cardsentry.operators import splits
+from cardsentry.operators import trees as tr
+from cardsentry.operators.boosting import BoostingSettings, fit_boosted, fit_randomised
 from cardsentry.operators.encode import impute
 from cardsentry.operators.neighbours import vector_table
 from cardsentry.operators.preprocess import BaselinePreprocessor, exact_medians
 from cardsentry.session import checkpoint_dir
-from cardsentry.sources.artifacts import read_json, write_json
-from cardsentry.sources.sinks import fresh_output, write_parquet
-from cardsentry.sources.tables import read_table, require_columns, stored_columns
+from cardsentry.sources.sinks import fresh_output, read_csv, write_csv, write_parquet
+from cardsentry.sources.tables import distinct_payments, read_table, read_transactions, require_columns, table_path
 
-HAND_TUNED = md.BoostingSettings(400, 0.05, 4, 0.7, 0.7, min_child_weight=12, min_split_gain=3, fraud_weight=12)
-TUNED = md.BoostingSettings(360, 0.0899, 3, 0.999, 0.542, min_child_weight=16, min_split_gain=6.83)
+HAND_TUNED = BoostingSettings(400, 0.05, 4, 0.7, 0.7, min_child_weight=12, min_split_gain=3, fraud_weight=12)
+TUNED = BoostingSettings(360, 0.0899, 3, 0.999, 0.542, min_child_weight=16, min_split_gain=6.83)
 
 
-def split_serving(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """Serving features as model vectors with their split, written once."""
+def split_vectors(payments: DataFrame, seed: int = 42) -> tuple[DataFrame, list]:
+    """Serving features as model vectors with their split, written once, and the vectors' feature names."""
+    spark = payments.sparkSession
     checkpoint_dir(spark)
-    feats = fe.build_serving(read_table(spark, base_dir, "payments"))
-    vec, _ = vector_table(feats, fe.serving_feature_columns())
+    vec, names = vector_table(fe.build_serving(payments), fe.serving_feature_columns())
     split = splits.stratified_split(vec.select("transaction_id", "is_fraud"), 0.2, seed).select("transaction_id", "split")
-    return write_parquet(vec.join(split, "transaction_id"), fresh_output(spark, "split_serving"))
+    return write_parquet(vec.join(split, "transaction_id"), fresh_output(spark, "split_serving")), names
 
 
-def split_research(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+def split_serving(spark: SparkSession, base_dir: str, seed: int = 42) -> tuple[DataFrame, list]:
+    return split_vectors(read_table(spark, base_dir, "payments"), seed)
+
+
+def training_rows(data: DataFrame, scheme="none") -> DataFrame:
+    """Rows of the training split with their class weight."""
+    return splits.with_weights(data.filter(F.col("split") == "train"), scheme)
+
+
+def split_research(spark: SparkSession, base_dir: str, seed: int = 42) -> tuple[DataFrame, list]:
     """Research features, gaps filled with training medians, as vectors with their split."""
     checkpoint_dir(spark)
     feats = fe.build_research(read_table(spark, base_dir, "payments"))
@@ -49,8 +61,8 @@ def split_research(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFr
     numeric = fe.serving_feature_columns() + list(fe.RESEARCH_EXTRA)
     medians = exact_medians(feats.filter(F.col("split") == "train"), numeric)
     filled = impute(feats, {c: v for c, v in medians.items() if v is not None})
-    vec, _ = vector_table(filled, numeric)
-    return write_parquet(vec.join(filled.select("transaction_id", "split"), "transaction_id"), fresh_output(spark, "split_research_vec"))
+    vec, names = vector_table(filled, numeric)
+    return write_parquet(vec.join(filled.select("transaction_id", "split"), "transaction_id"), fresh_output(spark, "split_research_vec")), names
 
 
 def _test_scores(model, data: DataFrame) -> DataFrame:
@@ -60,48 +72,37 @@ def _test_scores(model, data: DataFrame) -> DataFrame:
 
 def fit_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hand-tuned boosted trees, fitted on training rows, scoring the test rows."""
-    data = split_serving(spark, base_dir)
-    model = md.fit_boosting(md.model_input(data.filter(F.col("split") == "train")), HAND_TUNED)
-    return _test_scores(model, data)
+    data, names = split_serving(spark, base_dir)
+    return _test_scores(fit_boosted(training_rows(data), HAND_TUNED, names), data)
 
 
 def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """300 class-balanced trees of depth at most 12, square-root feature sampling."""
-    data = split_serving(spark, base_dir)
+    data, _ = split_serving(spark, base_dir)
     model = md.fit_forest(md.model_input(data.filter(F.col("split") == "train")), 300, 12, "balanced")
     return _test_scores(model, data)
 
 
 def fit_extra_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    """300 class-balanced trees grown on all training rows without resampling.
-
-    MLlib draws no random thresholds; trees without bootstrap on square-root
-    feature samples are the nearest preset.
-    """
-    data = split_serving(spark, base_dir)
-    model = md.fit_forest(md.model_input(data.filter(F.col("split") == "train")), 300, 30, "balanced", bootstrap=False)
-    return _test_scores(model, data)
+    """300 class-balanced trees with random thresholds, grown on all training rows without resampling."""
+    data, names = split_serving(spark, base_dir)
+    return _test_scores(fit_randomised(training_rows(data, "balanced"), names, 300), data)
 
 
-HIST = md.BoostingSettings(100, 0.1, 10, max_bins=255)
-DEPTH6 = md.BoostingSettings(400, 0.05, 6)
+HIST = BoostingSettings(100, 0.1, 10, l2=1.0, max_bins=255)
+DEPTH6 = BoostingSettings(400, 0.05, 6)
 
 
 def fit_hist_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Boosting on features binned into at most 255 bins, depth at most 10, rate 0.1.
-
-    MLlib has no L2 leaf penalty; 100 rounds as in histogram boosting's default.
-    """
-    data = split_serving(spark, base_dir)
-    model = md.fit_boosting(md.model_input(data.filter(F.col("split") == "train")), HIST)
-    return _test_scores(model, data)
+    """Boosting on features binned into at most 255 bins: 100 trees of depth at most 10, rate 0.1, L2 leaf penalty 1."""
+    data, names = split_serving(spark, base_dir)
+    return _test_scores(fit_boosted(training_rows(data), HIST, names), data)
 
 
 def fit_depth6_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
     """400 boosting rounds of depth 6 with rate 0.05 on the one-hot encoded features."""
-    data = split_serving(spark, base_dir)
-    model = md.fit_boosting(md.model_input(data.filter(F.col("split") == "train")), DEPTH6)
-    return _test_scores(model, data)
+    data, names = split_serving(spark, base_dir)
+    return _test_scores(fit_boosted(training_rows(data), DEPTH6, names), data)
 
 
 def fit_logistic(spark: SparkSession, base_dir: str, c: float = 1.0, scheme: str = "none") -> DataFrame:
@@ -125,52 +126,61 @@ def _report(scores: DataFrame, threshold: float) -> DataFrame:
     return cells.withColumns(mt.rate_columns()).join(areas, "model_name")
 
 
-def save_bundle(spark: SparkSession, model, path: str, feature_names, target: str, threshold: float, settings: fe.FeatureSettings, extra=None) -> str:
-    """Store the fitted model with its feature list, label name, threshold and feature settings."""
-    model.write().save(f"{path}/model")
-    manifest = {
-        "model_class": type(model).__name__, "feature_columns": list(feature_names), "target": target,
-        "default_threshold": threshold, "feature_settings": settings.to_dict(), **(extra or {}),
-    }
-    write_json(spark, f"{path}/manifest", manifest)
-    return path
-
+TRAINED = BoostingSettings(450, 0.05, 4, 0.9, 0.9)
 
-def load_bundle(spark: SparkSession, path: str):
-    """The stored model and its manifest; the threshold falls back to 0.5."""
-    from pyspark.ml import classification
 
-    manifest = read_json(spark, f"{path}/manifest")
-    cls = getattr(classification, manifest["model_class"])
-    manifest["default_threshold"] = manifest.get("default_threshold") if manifest.get("default_threshold") is not None else 0.5
-    return cls.load(f"{path}/model"), manifest
+def train_from_file(spark: SparkSession, path: str, output: str | None = None, threshold: float = 0.5, settings: BoostingSettings = TRAINED) -> tuple[tr.ModelBundle, str, DataFrame]:
+    """The training command on a named file of labelled payments (CSV with a header, or Parquet).
 
-
-def train_fraud_model(spark: SparkSession, base_dir: str, output: str | None = None, threshold: float = 0.5) -> DataFrame:
-    """The training command: features, split, fraud weight, 450 boosted trees, test report, bundle."""
-    require_columns(stored_columns(spark, base_dir, "payments"), ["transaction_time", "is_fraud"], "training data")
-    payments = read_table(spark, base_dir, "payments")
-    checkpoint_dir(spark)
-    feats = fe.build_serving(payments)
-    vec, names = vector_table(feats, fe.serving_feature_columns())
-    split = splits.stratified_split(vec.select("transaction_id", "is_fraud"), 0.2, 42).select("transaction_id", "split")
-    data = write_parquet(vec.join(split, "transaction_id"), fresh_output(spark, "train_command"))
-    train = data.filter(F.col("split") == "train")
-    n_neg, n_pos = splits.class_counts(train)
-    weight = n_neg / n_pos if n_pos else 1.0
-    settings = md.BoostingSettings(450, 0.05, 4, 0.9, 0.9, fraud_weight=weight)
-    model = md.fit_boosting(md.model_input(train), settings)
-    root = output or fresh_output(spark, "fraud_model")
-    save_bundle(spark, model, root, names, "is_fraud", threshold, fe.FeatureSettings(), {"boosting": settings.to_dict()})
-    scores = _test_scores(model, data)
-    report = _report(scores, threshold)
+    Builds serving features, splits them, weights frauds by the class ratio,
+    fits boosted trees on the training rows and stores the model, with the
+    classification report of the test rows, under ``output``. Returns the
+    model, its folder and the test results.
+    """
+    payments = read_transactions(spark, path)
+    require_columns(payments, ["transaction_time", "is_fraud"], "training data")
+    data, names = split_vectors(payments)
+    n_neg, n_pos = splits.class_counts(data.filter(F.col("split") == "train"))
+    settings = replace(settings, fraud_weight=n_neg / n_pos if n_pos else 1.0)
+    bundle = fit_boosted(training_rows(data), settings, names)
+    bundle.default_threshold = threshold
+    root = tr.save_model(spark, bundle, output or fresh_output(spark, "fraud_model"), {"boosting": settings.to_dict()})
+    report = _report(_test_scores(bundle, data), threshold)
     write_parquet(classification_rows(report), f"{root}/classification_report")
     n_test = data.filter(F.col("split") == "test").agg(F.count(F.lit(1)).alias("n"), F.sum("is_fraud").alias("f")).first()
-    return report.select(
+    report = report.select(
         F.lit(n_neg + n_pos).cast("bigint").alias("n_train"), F.lit(int(n_test["n"])).cast("bigint").alias("n_test"),
         F.lit(int(n_test["f"] or 0)).cast("bigint").alias("test_frauds"),
         "roc_auc", "average_precision", "precision", "recall", "f1",
     )
+    return bundle, root, report
+
+
+def train_fraud_model(spark: SparkSession, base_dir: str, output: str | None = None, threshold: float = 0.5) -> DataFrame:
+    """The training command: features, split, fraud weight, 450 boosted trees, test report, stored model."""
+    return train_from_file(spark, table_path(base_dir, "payments"), output, threshold)[2]
+
+
+def score_file(spark: SparkSession, path: str, model: str, output: str | None = None, threshold: float | None = None) -> DataFrame:
+    """Score a named file of payments with the stored model in folder ``model``; write CSV with a header and read it back.
+
+    Features come from the scored file alone, with the model's settings; its
+    inputs are found by name. All columns of the file come back unchanged,
+    except a label, which plays no part. Repeats collapse to one row.
+    """
+    bundle = tr.load_model(spark, model)
+    payments = read_transactions(spark, path)
+    payments = distinct_payments(payments.drop(bundle.target))
+    scored = tr.with_margin(fe.build_serving(payments, bundle.settings), bundle).select("transaction_id", "fraud_proba")
+    flagged = F.when(F.col("fraud_proba") >= bundle.threshold(threshold), 1).otherwise(0)
+    out = payments.join(scored, "transaction_id").select(*payments.columns, "fraud_proba", flagged.alias("fraud_pred"))
+    return read_csv(spark, write_csv(out, output or fresh_output(spark, "scored_file")), out.schema)
+
+
+def train_and_score_files(spark: SparkSession, base_dir: str, threshold: float | None = None) -> DataFrame:
+    """Train on the file of labelled payments, store the model, and score the file of pending payments with it."""
+    _, model, _ = train_from_file(spark, table_path(base_dir, "payments"))
+    return score_file(spark, table_path(base_dir, "pending_payments"), model, threshold=threshold)
 
 
 def classification_rows(report: DataFrame) -> DataFrame:
@@ -198,21 +208,14 @@ def train_rebalanced_model(spark: SparkSession, base_dir: str, output: str | Non
 
     checkpoint_dir(spark)
     out = rebalance(spark, base_dir)
-    train, test = out["train"], out["test"]
-    n_neg, n_pos = splits.class_counts(train)
-    settings = md.BoostingSettings(**{**TUNED.to_dict(), "fraud_weight": n_neg / n_pos if n_pos else 1.0})
-    model = md.fit_boosting(md.model_input(train), settings)
-    root = output or fresh_output(spark, "final_model")
-    save_bundle(spark, model, root, out["names"], "is_fraud", threshold, fe.FeatureSettings(),
-                {"boosting": settings.to_dict(), "medians": out["medians"]})
-    # The test vectors use the training vocabulary so positions line up.
-    names = out["names"]
-    numeric = fe.serving_feature_columns() + list(fe.RESEARCH_EXTRA)
-    keys = names[len(numeric):]
-    parts = [F.col(c).cast("double") for c in numeric] + [F.coalesce(F.col("dummies").getItem(k), F.lit(0)).cast("double") for k in keys]
-    test_vec = test.select("transaction_id", "is_fraud", F.array(*parts).alias("vec"))
-    scores = md.fraud_scores(model, md.model_input(test_vec))
-    report = _report(scores, threshold)
+    n_neg, n_pos = splits.class_counts(out["train"])
+    settings = replace(TUNED, fraud_weight=n_neg / n_pos if n_pos else 1.0)
+    bundle = fit_boosted(splits.with_weights(out["train"], "none"), settings, out["names"])
+    bundle.default_threshold = threshold
+    tr.save_model(spark, bundle, output or fresh_output(spark, "final_model"), {"boosting": settings.to_dict(), "medians": out["medians"]})
+    # The test rows keep their feature columns; the model finds its inputs by name.
+    scores = tr.with_margin(out["test"], bundle).select("transaction_id", F.col("fraud_proba").alias("score"))
+    report = _report(scores.join(out["test"].select("transaction_id", "is_fraud"), "transaction_id"), threshold)
     return report.select(
         F.col("n").alias("n_test"), (F.col("tp") + F.col("fn")).alias("test_frauds"), "tp", "fp", "fn", "tn",
         "recall", "precision", "roc_auc", "average_precision",
@@ -224,14 +227,14 @@ CANDIDATES = ("random_forest", "extra_trees", "hist_boosting", "depth6_boosting"
 
 def compare_candidate_models(spark: SparkSession, base_dir: str, threshold: float = 0.5, parallelism: int = 5) -> DataFrame:
     """Fit five model families on research features and rank them by test F1."""
-    data = split_research(spark, base_dir)
-    train = md.model_input(data.filter(F.col("split") == "train"))
+    data, names = split_research(spark, base_dir)
+    train = training_rows(data)
     fits = {
-        "random_forest": lambda: md.fit_forest(train, 300, 12, "balanced"),
-        "extra_trees": lambda: md.fit_forest(train, 300, 30, "balanced", bootstrap=False),
-        "hist_boosting": lambda: md.fit_boosting(train, HIST),
-        "depth6_boosting": lambda: md.fit_boosting(train, DEPTH6),
-        "boosted_trees": lambda: md.fit_boosting(train, HAND_TUNED),
+        "random_forest": lambda: md.fit_forest(md.model_input(train.drop("weight")), 300, 12, "balanced"),
+        "extra_trees": lambda: fit_randomised(training_rows(data, "balanced"), names, 300),
+        "hist_boosting": lambda: fit_boosted(train, HIST, names),
+        "depth6_boosting": lambda: fit_boosted(train, DEPTH6, names),
+        "boosted_trees": lambda: fit_boosted(train, HAND_TUNED, names),
     }
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         models = dict(zip(fits, pool.map(lambda f: f(), fits.values())))
@@ -273,8 +276,10 @@ def _fit_setting(family: str, p: dict, train: DataFrame):
     if family == "forest":
         # MLlib has no minimum rows to split; the minimum rows per leaf is kept.
         return md.fit_forest(train, p["trees"], p["depth"] or 30, p["class_weight"], features="sqrt", min_leaf=p["min_leaf"])
-    s = md.BoostingSettings(p["trees"], p["learning_rate"], p["depth"], p["row_sample"], p["column_sample"], fraud_weight=p["fraud_weight"])
-    return md.fit_boosting(train, s)
+    s = BoostingSettings(p["trees"], p["learning_rate"], p["depth"], p["row_sample"], p["column_sample"], fraud_weight=p["fraud_weight"])
+    rows = train.select("transaction_id", "is_fraud", vector_to_array("features").alias("vec"))
+    names = [str(i) for i in range(len((rows.first() or {"vec": []})["vec"]))]
+    return fit_boosted(splits.with_weights(rows, "none"), s, names)
 
 
 def select_baseline_model(spark: SparkSession, base_dir: str, folds: int = 5, grid=None, parallelism: int = 4) -> DataFrame:
@@ -354,21 +359,21 @@ def draw_trials(n: int, seed: int = 42) -> list:
 
 def tune_boosted_model(spark: SparkSession, base_dir: str, trials: int = 150, seed: int = 42, parallelism: int = 2) -> DataFrame:
     """Random search scored by 0.6 recall + 0.4 F1 at 0.5 on a validation split of the training rows."""
-    data = split_research(spark, base_dir)
+    data, names = split_research(spark, base_dir)
     train = data.filter(F.col("split") == "train")
     inner = splits.stratified_split(train.select("transaction_id", "is_fraud"), 0.2, seed).select(
         "transaction_id", F.col("split").alias("inner")
     )
     train = write_parquet(train.join(inner, "transaction_id"), fresh_output(spark, "tuning_rows"))
-    fit_rows = md.model_input(train.filter(F.col("inner") == "train"))
-    val_rows = md.model_input(train.filter(F.col("inner") == "test"))
+    fit_rows = splits.with_weights(train.filter(F.col("inner") == "train"), "none")
+    val_rows = train.filter(F.col("inner") == "test")
     params = draw_trials(trials, seed)
 
     def run(i):
         p = params[i]
-        s = md.BoostingSettings(p["trees"], p["learning_rate"], p["depth"], p["row_sample"], p["column_sample"],
+        s = BoostingSettings(p["trees"], p["learning_rate"], p["depth"], p["row_sample"], p["column_sample"],
                                 p["min_child_weight"], p["min_split_gain"], p["fraud_weight"], seed=seed)
-        scores = md.fraud_scores(md.fit_boosting(fit_rows, s), val_rows)
+        scores = md.fraud_scores(fit_boosted(fit_rows, s, names), val_rows)
         rows = scores.withColumn("g", F.lit(0)).withColumn("pred", mt.decision(F.col("score"), F.lit(0.5)))
         c = mt.confusion_cells(rows, ["g"]).withColumns(mt.rate_columns()).first()
         return i, json.dumps(p, sort_keys=True), 0.6 * c["recall"] + 0.4 * c["f1"]

@@ -78,19 +78,21 @@ def nan_to_null(col):
     return F.when(~F.isnan(col), col)
 
 
-def read_transactions(spark: SparkSession, path: str, labelled: bool = True, fmt: str | None = None) -> DataFrame:
-    """Read a transactions export (CSV with a header, or Parquet) by its declared schema.
+def read_transactions(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Read a file of payments: CSV with a header, or Parquet.
 
-    ``fmt`` defaults to the file extension. CSV fields that do not fit their
-    declared type become NULL (``PERMISSIVE`` mode) instead of failing the
-    whole read.
+    ``fmt`` defaults to the file extension. The file decides which columns
+    there are; known ones get their declared type, others are text in CSV and
+    stay as they are in Parquet. CSV fields that do not fit their type become
+    null instead of failing the whole read.
     """
     from cardsentry.sources.schemas import PAYMENTS, PENDING_PAYMENTS
-    from cardsentry.sources.sinks import read_csv
+    from cardsentry.sources.sinks import CSV_OPTIONS, read_csv
 
     utc(spark)
-    schema = PAYMENTS if labelled else T.StructType([f for f in PENDING_PAYMENTS.fields if f.name != "batch_id"])
-    kind = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
-    if kind == "csv":
-        return read_csv(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    declared = {f.name: f for f in [*PAYMENTS.fields, *PENDING_PAYMENTS.fields]}
+    if (fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")) == "csv":
+        names = spark.read.options(**CSV_OPTIONS).csv(path).columns
+        return read_csv(spark, path, T.StructType([declared.get(n, T.StructField(n, T.StringType())) for n in names]))
+    stored = spark.read.parquet(path).schema.fields
+    return spark.read.schema(T.StructType([declared.get(f.name, f) for f in stored])).parquet(path)

@@ -5,8 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import models as md
+from cardsentry.operators import trees as tr
+from cardsentry.operators.boosting import BoostingSettings, fit_boosted
 from cardsentry.plans import training_jobs as tj
 from cardsentry.plans.prep_jobs import preprocess_features
+from cardsentry.sources.sinks import write_csv, write_parquet
+from cardsentry.sources.tables import read_transactions
 from tests.conftest import data_dir
 
 
@@ -27,19 +31,36 @@ def test_logistic_reaches_the_unique_optimum(spark):
     assert np.max(np.abs(step) / np.maximum(np.abs(theta), 1e-3)) < 1e-4
 
 
-def test_bundle_round_trip_scores_equal(spark, tmp_path):
+def test_stored_model_scores_as_before(spark, tmp_path):
     base = data_dir("odd")
-    data = tj.split_serving(spark, base)
-    train = md.model_input(data.filter(F.col("split") == "train"))
-    model = md.fit_boosting(train, md.BoostingSettings(trees=5, depth=3, fraud_weight=10.0))
-    path = str(tmp_path / "bundle")
-    tj.save_bundle(spark, model, path, ["a"], "is_fraud", None, tj.fe.FeatureSettings())
-    loaded, manifest = tj.load_bundle(spark, path)
-    assert manifest["default_threshold"] == 0.5 and manifest["target"] == "is_fraud"
-    test = md.model_input(data.filter(F.col("split") == "test"))
+    data, names = tj.split_serving(spark, base)
+    model = fit_boosted(tj.training_rows(data), BoostingSettings(trees=5, depth=3, fraud_weight=10.0), names)
+    loaded = tr.load_model(spark, tr.save_model(spark, model, str(tmp_path / "bundle")))
+    assert loaded.threshold() == 0.5 and loaded.target == "is_fraud" and loaded.feature_columns == names
+    test = data.filter(F.col("split") == "test")
     a = {r["transaction_id"]: r["score"] for r in md.fraud_scores(model, test).collect()}
     b = {r["transaction_id"]: r["score"] for r in md.fraud_scores(loaded, test).collect()}
-    assert a == b and all(0.0 <= v <= 1.0 for v in a.values())
+    assert a == b and all(0.0 <= v <= 1.0 for v in a.values()) and len(set(a.values())) > 5
+
+
+def test_files_give_the_same_scores_as_csv_and_parquet(spark, tmp_path):
+    base = data_dir("odd")
+    quick = BoostingSettings(trees=3, depth=2)
+    trained = read_transactions(spark, f"{base}/payments.parquet").limit(3000)
+    # Text that CSV has to quote, made up for the test.
+    strange = F.when(F.col("transaction_id") % 3 == 0, F.lit('two\nlines, "quoted" ')).when(F.col("transaction_id") % 3 == 1, F.lit("")).otherwise(F.col("channel"))
+    pending = read_transactions(spark, f"{base}/pending_payments.parquet").withColumn("channel", strange)
+    found = {}
+    for kind, write in (("csv", write_csv), ("parquet", write_parquet)):
+        write(trained, f"{tmp_path}/train.{kind}")
+        write(pending.withColumn("is_fraud", F.lit(1)) if kind == "csv" else pending, f"{tmp_path}/new.{kind}")
+        model, folder, report = tj.train_from_file(spark, f"{tmp_path}/train.{kind}", f"{tmp_path}/model-{kind}", settings=quick)
+        before = tr.with_margin(tj.fe.build_serving(pending.distinct()), model).collect()
+        scored = tj.score_file(spark, f"{tmp_path}/new.{kind}", folder)
+        assert {r.transaction_id: r.fraud_proba for r in before} == {r.transaction_id: r.fraud_proba for r in scored.collect()}
+        found[kind] = sorted(map(str, scored.collect()))
+        assert scored.drop("fraud_proba", "fraud_pred").exceptAll(pending.distinct()).isEmpty() and report.count() == 1
+    assert found["csv"] == found["parquet"]
 
 
 def test_training_command_refuses_missing_label(spark, tmp_path):
