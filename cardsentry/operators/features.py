@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions import risk
 from cardsentry.functions.time import epoch_micros, local_wall_clock, night_flag, parse_instant, weekday_monday0
+from cardsentry.operators.asof import history_as_of
 from cardsentry.operators.history import history_features, lone_history, window_column_name
 from cardsentry.sources.schemas import CATEGORICAL_COLUMNS
 from cardsentry.sources.tables import distinct_payments, nan_to_null, require_columns
@@ -113,7 +114,7 @@ def dummies_map(columns=CATEGORICAL_COLUMNS) -> Column:
     return F.map_from_entries(F.filter(entries, lambda e: e["k"].isNotNull()))
 
 
-def _core(df: DataFrame, settings: FeatureSettings, with_labels: bool, alone: bool = False) -> DataFrame:
+def _core(df: DataFrame, settings: FeatureSettings, with_labels: bool, alone: bool = False, past: DataFrame | None = None) -> DataFrame:
     require_columns(df, ["transaction_id", "user_id", "transaction_time"], "payments")
     if with_labels:
         require_columns(df, ["is_fraud"], "payments")
@@ -125,21 +126,28 @@ def _core(df: DataFrame, settings: FeatureSettings, with_labels: bool, alone: bo
     enriched = parsed.withColumns({**local, **flags, "dummies": dummies_map(settings.categorical_columns)})
     if alone:
         return lone_history(enriched, settings.rolling_windows, with_labels=with_labels)
+    if past is not None:
+        known = distinct_payments(past.select("transaction_id", "user_id", "amount", "channel", "transaction_time"))
+        known = with_parsed_time(known).withColumn("amount", nan_to_null(F.col("amount")))
+        user = F.when(F.col("has_user"), F.col("user_id")) if "has_user" in df.columns else F.col("user_id")
+        return history_as_of(enriched, known, user, settings.rolling_windows)
     return history_features(
         enriched, settings.rolling_windows, with_labels=with_labels, segment_rows=settings.segment_rows, users=users
     )
 
 
-def build_serving(df: DataFrame, settings: FeatureSettings = FeatureSettings(), keep=(), alone: bool = False) -> DataFrame:
+def build_serving(df: DataFrame, settings: FeatureSettings = FeatureSettings(), keep=(), alone: bool = False, past: DataFrame | None = None) -> DataFrame:
     """Serving features: one row per ``transaction_id`` (exact repeats collapse).
 
     ``is_fraud`` is carried through unchanged when present; every feature
     that is NULL, NaN or infinite becomes 0. ``keep`` names extra input
     columns to carry along unchanged (such as ``batch_id``). With ``alone``
-    each row is featurised as the only payment on record (no history).
+    each row is featurised as the only payment on record (no history). With
+    ``past``, a table of payments, each row is featurised as if it alone had
+    been added to them; rows whose ``has_user`` is false have no history.
     """
     labelled = "is_fraud" in df.columns
-    core = _core(df, settings, with_labels=False, alone=alone)
+    core = _core(df, settings, with_labels=False, alone=alone, past=past)
     ids = ["transaction_id", "user_id"] + (["is_fraud"] if labelled else [])
     feats = serving_feature_columns(settings)
     return core.select(

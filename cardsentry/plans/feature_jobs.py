@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import features as fe
 from cardsentry.operators.encode import OneHotVocabulary
+from cardsentry.operators.feature_store import FeatureStore
 from cardsentry.operators.history import history_features, window_column_name
 from cardsentry.plans.sql import PARSED_PAYMENTS, USER_ORDER, ZONE_CASE
 from cardsentry.sources.schemas import CATEGORICAL_COLUMNS
@@ -37,6 +38,20 @@ def build_features_serving(spark: SparkSession, base_dir: str, output: str | Non
     return write_parquet(serving_features(spark, base_dir), path)
 
 
+def update_feature_table(spark: SparkSession, base_dir: str, runs: int = 2, root: str | None = None) -> DataFrame:
+    """Store the feature table of the labelled payments, then add the pending batches in ``runs`` runs.
+
+    Accounts without new payments keep their stored rows. The order of the
+    batches doesn't matter, and adding one again changes nothing.
+    """
+    store = FeatureStore(spark, root or fresh_output(spark, "feature_table"))
+    store.add(read_table(spark, base_dir, "payments"))
+    pending = read_table(spark, base_dir, "pending_payments")
+    for run in range(runs):
+        store.add(pending.filter(F.pmod(F.xxhash64("batch_id"), F.lit(runs)) == run))
+    return store.features()
+
+
 def build_features_research(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Build and write the research feature table; returns the written table."""
     path = output or fresh_output(spark, "research_features")
