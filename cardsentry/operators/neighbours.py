@@ -1,35 +1,37 @@
 """Exact k-nearest neighbours in feature space without comparing all pairs.
 
-Rows are range-partitioned into blocks of about ``block_rows`` rows along a
-unit direction weighted by each coordinate's spread (a projection onto a
-unit vector never exceeds the Euclidean distance, and mixing all coordinates
-keeps rows that tie on one of them apart). Search runs in two passes:
-
-1. each query is compared with the rows of its own block and the two
-   adjacent ones, which bounds its k-th distance ``r``;
-2. a true neighbour lies within ``r`` of the query along the direction, so the
-   query is sent only to the other blocks overlapping ``[p - r, p + r]``.
-
-Within a block, distances come from one matrix product; the shortlist that
-could reach the top k is recomputed exactly, and ties are broken by the
-smaller id. Work per query is bounded by the block size and the blocks its
-radius reaches, never by the whole table. Blocks are cogrouped with
-``applyInPandas`` and the per-query candidates are merged by a grouped
-top-k, so no task holds more than a few blocks.
+Rows are dealt into blocks of about ``block_rows`` rows by a tree: each node
+cuts the feature with the widest spread at its median. Every block, and every
+branch of the tree, knows the box that its rows fill. A query starts in its own
+block, which bounds how far its k-th neighbour can be. It then visits the
+nearest other blocks, which tightens the bound, and last whatever blocks still
+lie within it. The tree finds these blocks branch by branch, so a query never
+looks at all of them, and no row carries more than its block's number.
+
+Equal vectors are searched for once, and only the smallest ids among them can
+be neighbours, so many copies of one vector cost no more than a few.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.functions.search import count_at_most, count_below
 from cardsentry.session import ship_package
 from cardsentry.sources.sinks import fresh_output, write_parquet
 
 CANDIDATE_SCHEMA = "transaction_id long, neighbour_id long, distance double"
+NEIGHBOUR_SCHEMA = "transaction_id long, rank int, neighbour_id long, distance double"
+#: The tree and its boxes travel with every task, so there is a limit to them; beyond it blocks get larger.
+MAX_BLOCKS = 16_384
+#: The tree's cuts are medians of about so many rows for each block; the boxes hold all rows.
+SAMPLE_PER_BLOCK = 16
+NEAREST_BLOCKS = 4
 
 
 def vector_table(features: DataFrame, numeric_columns, label: str = "is_fraud") -> tuple:
@@ -47,7 +49,7 @@ def vector_table(features: DataFrame, numeric_columns, label: str = "is_fraud")
     return features.select("transaction_id", *cols, F.array(*parts).alias("vec")), list(numeric_columns) + keys
 
 
-def _block_top_k(queries: pd.DataFrame, refs: pd.DataFrame, k: int, exclude_self: bool) -> pd.DataFrame:
+def _block_top_k(queries: pd.DataFrame, refs: pd.DataFrame, k: int) -> pd.DataFrame:
     if queries.empty or refs.empty:
         return pd.DataFrame({"transaction_id": pd.Series(dtype="int64"), "neighbour_id": pd.Series(dtype="int64"),
                              "distance": pd.Series(dtype="float64")})
@@ -64,15 +66,11 @@ def _block_top_k(queries: pd.DataFrame, refs: pd.DataFrame, k: int, exclude_self
         sq_q = (qs * qs).sum(1)[:, None]
         sq_r = (rc * rc).sum(1)[None, :]
         approx = np.maximum(sq_q + sq_r - 2.0 * qs @ rc.T, 0.0)
-        if exclude_self:
-            approx[ids[:, None] == rid[None, :]] = np.inf
         take = min(k, len(rid))
         kth = np.partition(approx, take - 1, axis=1)[:, take - 1:take]
         slack = 1e-9 * (sq_q + sq_r.max()) + 1e-12
         for i in range(len(qs)):
             keep = approx[i] <= kth[i, 0] + slack[i, 0]
-            if exclude_self:
-                keep &= rid != ids[i]
             cand = np.nonzero(keep)[0]
             if len(cand) == 0:
                 continue
@@ -83,85 +81,185 @@ def _block_top_k(queries: pd.DataFrame, refs: pd.DataFrame, k: int, exclude_self
             out_n.append(rid[cand][order])
             out_d.append(exact[order])
     if not out_q:
-        return _block_top_k(queries.iloc[0:0], refs.iloc[0:0], k, exclude_self)
+        return _block_top_k(queries.iloc[0:0], refs.iloc[0:0], k)
     return pd.DataFrame({"transaction_id": np.concatenate(out_q).astype("int64"),
                          "neighbour_id": np.concatenate(out_n).astype("int64"),
                          "distance": np.concatenate(out_d)})
 
 
-def _cogroup_top_k(queries: DataFrame, refs: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-    def run(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        return _block_top_k(q, r, k, exclude_self)
+@dataclass
+class BlockTree:
+    """Cuts and boxes of a tree of blocks; node 0 is the root, and leaves have a block number."""
 
-    return queries.groupBy("_blk").cogroup(refs.groupBy("_blk")).applyInPandas(run, CANDIDATE_SCHEMA)
+    dim: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray  # -1 at leaves
+    right: np.ndarray
+    block: np.ndarray  # -1 at inner nodes
+    low: np.ndarray  # nodes x dimensions: the smallest box around a node's rows
+    high: np.ndarray
+
+    def blocks_of(self, x: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(x), np.int64)
+        while True:
+            going = np.flatnonzero(self.left[node] >= 0)
+            if not len(going):
+                return self.block[node]
+            at = node[going]
+            node[going] = np.where(x[going, self.dim[at]] < self.cut[at], self.left[at], self.right[at])
+
+    def within(self, x: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, block) for all blocks whose box lies within a row's radius, nearest first for each row."""
+        row, node = np.arange(len(x)), np.zeros(len(x), np.int64)
+        found = []
+        while len(row):
+            away = np.concatenate([
+                np.sqrt((np.maximum(np.maximum(self.low[n] - x[r], x[r] - self.high[n]), 0.0) ** 2).sum(axis=1))
+                for r, n in zip(np.array_split(row, len(row) // 20_000 + 1), np.array_split(node, len(row) // 20_000 + 1))
+            ])
+            near = away <= radius[row] * (1 + 1e-9) + 1e-12
+            row, node, away = row[near], node[near], away[near]
+            leaf = self.left[node] < 0
+            found.append((row[leaf], self.block[node[leaf]], away[leaf]))
+            row, node = np.repeat(row[~leaf], 2), np.stack([self.left[node[~leaf]], self.right[node[~leaf]]], axis=1).ravel()
+        row, block, away = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        order = np.lexsort((block, away, row))
+        return row[order], block[order]
+
+
+def _cuts(sample: np.ndarray, blocks: int) -> BlockTree:
+    """A tree with about ``blocks`` leaves that deals ``sample`` evenly; its boxes are still empty."""
+    nodes: list = [[0, 0.0, -1, -1]]
+    waiting = [(0, sample, blocks)]
+    while waiting:
+        node, x, leaves = waiting.pop()
+        if leaves < 2 or len(x) < 2:
+            continue
+        for dim in np.argsort(-x.std(axis=0), kind="stable").tolist():
+            values = np.unique(x[:, dim])
+            if len(values) < 2:
+                break  # no later dimension has more spread
+            cut = np.median(x[:, dim])
+            cut = cut if cut > values[0] else values[1]
+            below = x[:, dim] < cut
+            nodes[node] = [dim, cut, len(nodes), len(nodes) + 1]
+            nodes += [[0, 0.0, -1, -1], [0, 0.0, -1, -1]]
+            waiting += [(len(nodes) - 2, x[below], leaves // 2), (len(nodes) - 1, x[~below], leaves - leaves // 2)]
+            break
+    dim, cut, left, right = (np.array(c) for c in zip(*nodes))
+    leaf = left < 0
+    empty = np.full((len(nodes), sample.shape[1]), np.inf)
+    return BlockTree(dim, cut, left, right, np.where(leaf, np.cumsum(leaf) - 1, -1), empty, -empty)
+
+
+def _vectors(batch: pa.RecordBatch, column: int, width: int) -> np.ndarray:
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(batch.num_rows, width)
+
+
+def block_tree(points: DataFrame, width: int, block_rows: int) -> BlockTree:
+    """The tree for ``points`` (transaction_id, vec): cuts from a sample, boxes from all rows."""
+    rows = points.count()
+    blocks = min(-(-rows // block_rows), MAX_BLOCKS)
+    every = max(1, rows // (SAMPLE_PER_BLOCK * blocks))
+    chosen = points if every == 1 else points.where(F.pmod(F.xxhash64("transaction_id"), F.lit(every)) == 0)
+    tree = _cuts(np.array([r.vec for r in chosen.select("vec").collect()], float).reshape(-1, width), blocks)
+
+    def boxes(batches):
+        low, high = np.full((len(tree.dim), width), np.inf), np.full((len(tree.dim), width), -np.inf)
+        for batch in batches:
+            x = _vectors(batch, 0, width)
+            block = tree.blocks_of(x)
+            np.minimum.at(low, block, x)
+            np.maximum.at(high, block, x)
+        used = np.flatnonzero(low[:, 0] <= high[:, 0])
+        at = np.tile(np.arange(width), len(used))
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(used, width)), pa.array(at), pa.array(low[used].ravel()), pa.array(high[used].ravel())], names=["block", "dim", "low", "high"])
 
+    leaf = np.flatnonzero(tree.left < 0)
+    sides = points.select("vec").mapInArrow(boxes, "block long, dim long, low double, high double").groupBy("block", "dim").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    for r in sides.collect():
+        tree.low[leaf[r.block], r.dim], tree.high[leaf[r.block], r.dim] = r.low, r.high
+    for node in range(len(tree.dim) - 1, -1, -1):  # children come after their parent
+        if tree.left[node] >= 0:
+            ends = [tree.left[node], tree.right[node]]
+            tree.low[node], tree.high[node] = tree.low[ends].min(axis=0), tree.high[ends].max(axis=0)
+    return tree
 
-def _merge_top_k(candidates: DataFrame, k: int) -> DataFrame:
-    best = candidates.dropDuplicates(["transaction_id", "neighbour_id"]).groupBy("transaction_id").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("distance", "neighbour_id"))), 1, k).alias("top")
-    )
-    return best.select("transaction_id", F.posexplode("top").alias("i", "t")).select(
-        "transaction_id", (F.col("i") + 1).cast("int").alias("rank"),
-        F.col("t.neighbour_id").alias("neighbour_id"), F.col("t.distance").alias("distance"),
-    )
+
+def _visits(queries: DataFrame, tree: BlockTree, width: int, first: int, last: int | None) -> DataFrame:
+    """(_blk, transaction_id, vec) of the ``first`` to ``last`` nearest blocks within each query's radius, its own left out."""
+
+    def visit(batches):
+        for batch in batches:
+            x, radius = _vectors(batch, 1, width), batch.column(2).to_numpy(zero_copy_only=False)
+            row, block = tree.within(x, radius)
+            other = block != tree.blocks_of(x)[row]
+            row, block = row[other], block[other]
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            chosen = (place >= first) & (place < (len(tree.dim) if last is None else last))
+            rows = pa.array(row[chosen])
+            yield pa.RecordBatch.from_arrays([pa.array(block[chosen]), batch.column(0).take(rows), batch.column(1).take(rows)], names=["_blk", "transaction_id", "vec"])
+
+    return queries.select("transaction_id", "vec", "_radius").mapInArrow(visit, "_blk long, transaction_id long, vec array<double>")
+
+
+def _in_blocks(rows: DataFrame, tree: BlockTree, width: int) -> DataFrame:
+    def deal(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(tree.blocks_of(_vectors(batch, 1, width))), *batch.columns], names=["_blk", "transaction_id", "vec"])
+
+    return rows.select("transaction_id", "vec").mapInArrow(deal, "_blk long, transaction_id long, vec array<double>")
+
+
+def _cogroup_top_k(queries: DataFrame, refs: DataFrame, k: int) -> DataFrame:
+    def run(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        return _block_top_k(q, r, k)
+
+    return queries.groupBy("_blk").cogroup(refs.groupBy("_blk")).applyInPandas(run, CANDIDATE_SCHEMA)
 
 
 def nearest_neighbours(
     queries: DataFrame, refs: DataFrame | None = None, k: int = 5, block_rows: int = 2000, exact: bool = True,
     exclude_self: bool = True,
 ) -> DataFrame:
-    """``(transaction_id, rank, neighbour_id, distance)``: each query's k nearest refs.
+    """``(transaction_id, rank, neighbour_id, distance)``: each query's k nearest refs, ties to the smaller id.
 
     ``queries`` and ``refs`` have ``transaction_id`` and ``vec``; by default
     the queries are their own references and a row is never its own
-    neighbour. With ``exact=False`` only the first pass runs (own and
-    adjacent blocks), an approximate search for very large inputs.
+    neighbour. With ``exact=False`` only the nearest few blocks are visited,
+    an approximate search for very large inputs. Repeated rows count once.
+    Without queries or references the result is empty.
     """
     spark = queries.sparkSession
     ship_package(spark)
     refs = queries if refs is None else refs
-    d = len(queries.select("vec").first()["vec"])
-    spread = {r["j"]: r["s"] or 0.0 for r in refs.select(F.posexplode("vec").alias("j", "x")).groupBy("j").agg(F.stddev_pop("x").alias("s")).collect()}
-    weights = np.array([spread.get(j, 0.0) for j in range(d)], dtype=float)
-    norm = float(np.sqrt((weights * weights).sum()))
-    unit = weights / norm if norm > 0 else np.eye(d)[0] if d else weights
-    direction = F.array(*[F.lit(float(v)) for v in unit])
-    project = F.aggregate(F.zip_with("vec", direction, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    n_refs = refs.count()
-    n_blocks = max(1, -(-n_refs // block_rows))
-    fractions = [i / n_blocks for i in range(1, n_blocks)]
-    # One row holding the sorted block boundaries (one per block): joined on a
-    # constant key and broadcast, at most rows / block_rows values.
-    if fractions:
-        bounds = refs.agg(F.array_sort(F.array_distinct(
-            F.percentile_approx(project, fractions, max(10_000, 4 * n_blocks)))).alias("_bounds"))
-    else:
-        bounds = spark.createDataFrame([([],)], "_bounds array<double>")
-    bounds = F.broadcast(bounds.withColumn("_one", F.lit(1)))
-    b = F.col("_bounds")
-    n_b = F.size(b) + 1
-
-    def blocked(df: DataFrame) -> DataFrame:
-        staged = df.select("transaction_id", "vec").withColumn("_p", project).withColumn("_one", F.lit(1))
-        return staged.join(bounds, "_one").withColumn("_blk", count_at_most(b, F.col("_p"), n_blocks)).drop("_one")
-
-    ref_b = write_parquet(blocked(refs), fresh_output(spark, "neighbour_refs"))
-    qry_b = write_parquet(blocked(queries), fresh_output(spark, "neighbour_queries"))
-    near = ref_b.withColumn("_blk", F.explode(F.array(F.col("_blk") - 1, F.col("_blk"), F.col("_blk") + 1))).filter(
-        (F.col("_blk") >= 0) & (F.col("_blk") < n_b)
-    ).drop("_bounds")
-    first = write_parquet(_cogroup_top_k(qry_b.drop("_bounds"), near, k, exclude_self), fresh_output(spark, "neighbour_pass1"))
-    if not exact:
-        return _merge_top_k(first, k)
-    # Radius of each query: its k-th distance so far (infinite when fewer were found).
-    radius = first.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_c"), F.max("distance").alias("_r"))
-    r = F.when(F.col("_c") >= k, F.col("_r")).otherwise(F.lit(float("inf")))
-    reach = qry_b.join(radius, "transaction_id", "left").withColumn("_rad", F.coalesce(r, F.lit(float("inf"))))
-    slack = F.lit(1e-9) * (F.abs("_p") + F.lit(1.0))
-    # Blocks overlapping [p - r, p + r] form one index range, found by binary search.
-    lo = count_below(b, F.col("_p") - F.col("_rad") - slack, n_blocks)
-    hi = count_at_most(b, F.col("_p") + F.col("_rad") + slack, n_blocks)
-    reached = F.filter(F.sequence(lo, F.greatest(lo, hi)), lambda x: F.abs(x - F.col("_blk")) > 1)
-    far_q = reach.select("transaction_id", "vec", F.explode(reached).alias("_blk"))
-    second = _cogroup_top_k(far_q, ref_b.drop("_bounds"), k, exclude_self)
-    return _merge_top_k(first.unionByName(second), k)
+    wanted = k + exclude_self
+    # Of equal vectors only the smallest ids can be among a query's neighbours.
+    same = Window.partitionBy("vec").orderBy("transaction_id")
+    points = refs.select("transaction_id", "vec").distinct().withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= wanted).drop("_n")
+    points = write_parquet(points, fresh_output(spark, "neighbour_points"))
+    one = points.first()
+    if one is None:
+        return spark.createDataFrame([], NEIGHBOUR_SCHEMA)
+    width = len(one.vec)
+    tree = block_tree(points, width, block_rows)
+    points = write_parquet(_in_blocks(points, tree, width), fresh_output(spark, "neighbour_blocks"))
+    asked = queries.select("transaction_id", "vec").distinct()
+    kinds = write_parquet(asked.groupBy("vec").agg(F.min("transaction_id").alias("transaction_id")), fresh_output(spark, "neighbour_queries"))
+
+    found = write_parquet(_cogroup_top_k(_in_blocks(kinds, tree, width), points, wanted), fresh_output(spark, "neighbours_found"))
+    for first, last in ((0, NEAREST_BLOCKS), (NEAREST_BLOCKS, None)) if exact else ((0, NEAREST_BLOCKS),):
+        # A query's radius is the distance of its last neighbour so far; with too few of them all blocks are near.
+        reach = found.groupBy("transaction_id").agg(F.count("*").alias("_c"), F.max("distance").alias("_d")).where(F.col("_c") >= wanted)
+        bounded = kinds.join(reach, "transaction_id", "left").withColumn("_radius", F.coalesce("_d", F.lit(float("inf"))))
+        more = _cogroup_top_k(_visits(bounded, tree, width, first, last), points, wanted)
+        best = Window.partitionBy("transaction_id").orderBy("distance", "neighbour_id")
+        found = found.unionByName(more).withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= wanted).drop("_n")
+        found = write_parquet(found, fresh_output(spark, "neighbours_found"))
+
+    answers = asked.join(kinds.select("vec", F.col("transaction_id").alias("_kind")), "vec").select("transaction_id", "_kind")
+    answers = answers.join(found.withColumnRenamed("transaction_id", "_kind"), "_kind")
+    if exclude_self:
+        answers = answers.where("neighbour_id <> transaction_id")
+    rank = F.row_number().over(Window.partitionBy("transaction_id").orderBy("distance", "neighbour_id")).cast("int")
+    return answers.select("transaction_id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= k)

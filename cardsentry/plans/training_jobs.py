@@ -222,6 +222,39 @@ def train_rebalanced_model(spark: SparkSession, base_dir: str, output: str | Non
     )
 
 
+def backtest_fraud_model(spark: SparkSession, base_dir: str, settings: BoostingSettings = TRAINED, threshold: float = 0.5) -> DataFrame:
+    """Test the training recipe on the future: fit on all payments before a quarter, judge on that quarter's.
+
+    Features look back only, so they are built once. The model's inputs are
+    those categories that its training rows hold, so later payments play no
+    part in a quarter's row. Quarters are fitted side by side. A quarter whose
+    training rows hold one class only has counts but no measures.
+    """
+    feats = fe.build_serving(read_table(spark, base_dir, "payments"), keep=["_us"]).filter("_us IS NOT NULL")
+    quarter = F.trunc(F.timestamp_micros("_us"), "quarter").alias("quarter")
+    feats = write_parquet(feats.select("*", quarter).drop("_us"), fresh_output(spark, "backtest_features"))
+    counts = {r.quarter: (r.n, r.frauds) for r in feats.groupBy("quarter").agg(F.count("*").alias("n"), F.sum("is_fraud").alias("frauds")).collect()}
+    quarters = sorted(counts)
+    before = {q: tuple(sum(counts[p][i] for p in quarters if p < q) for i in (0, 1)) for q in quarters}
+
+    def judge(q):
+        n, frauds = before[q]
+        rows, names = vector_table(feats.filter(F.col("quarter") < F.lit(q)), fe.serving_feature_columns())
+        own = replace(settings, fraud_weight=(n - frauds) / frauds)
+        bundle = fit_boosted(splits.with_weights(rows, "none"), own, names)
+        test = feats.filter(F.col("quarter") == F.lit(q))
+        scores = tr.with_margin(test, bundle).select("transaction_id", F.col("fraud_proba").alias("score"))
+        return _report(scores.join(test.select("transaction_id", "is_fraud"), "transaction_id"), threshold).first()
+
+    able = [q for q in quarters[1:] if 0 < before[q][1] < before[q][0]]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = dict(zip(able, pool.map(judge, able)))
+    measures = ("roc_auc", "average_precision", "precision", "recall", "f1")
+    rows = [(q, *map(int, before[q] + counts[q]), *(found[q][m] if q in found else None for m in measures)) for q in quarters[1:]]
+    schema = "quarter date, n_train bigint, train_frauds bigint, n_test bigint, test_frauds bigint, " + ", ".join(f"{m} double" for m in measures)
+    return spark.createDataFrame(rows, schema)
+
+
 CANDIDATES = ("random_forest", "extra_trees", "hist_boosting", "depth6_boosting", "boosted_trees")
 
 

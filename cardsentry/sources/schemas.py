@@ -34,6 +34,12 @@ PAYMENT_SUBMISSIONS = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+SUBMISSION_LABELS = T.StructType([
+    T.StructField("submission_id", T.LongType()),
+    T.StructField("labelled_at", T.TimestampType()),
+    T.StructField("is_fraud", T.IntegerType()),
+])
+
 MODEL_SCORES = T.StructType([
     T.StructField("model_name", T.StringType()),
     T.StructField("transaction_id", T.LongType()),
@@ -71,6 +77,7 @@ TABLES = {
     "payments": PAYMENTS,
     "pending_payments": PENDING_PAYMENTS,
     "payment_submissions": PAYMENT_SUBMISSIONS,
+    "submission_labels": SUBMISSION_LABELS,
     "model_scores": MODEL_SCORES,
     "model_registry": MODEL_REGISTRY,
     "model_trees": MODEL_TREES,

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardsentry.operators import neighbours
 from cardsentry.operators.neighbours import nearest_neighbours
 from cardsentry.operators.resample import smote, tomek_links
 from cardsentry.plans import resample_jobs as rj
@@ -80,3 +81,46 @@ def test_approx_recall_and_counts(spark):
     recall = np.mean([len(e[t] & a[t]) / len(e[t]) for t in e])
     assert recall >= 0.9
     assert all(len(v) == min(5, len(e)) for v in a.values())
+
+
+def test_copies_and_tables_without_rows(spark):
+    x = np.array([[1.0, 2.0]] * 40 + [[1.0, 2.5], [9.0, 9.0]])
+    ids = np.arange(1, 43)
+    got = {}
+    for r in nearest_neighbours(as_df(spark, ids, x), k=3, block_rows=5).collect():
+        got.setdefault(r["transaction_id"], []).append((r["rank"], r["neighbour_id"], r["distance"]))
+    want = brute(ids, x, 3)
+    assert {t: [(n, d) for _, n, d in sorted(rows)] for t, rows in got.items()} == want
+    none = as_df(spark, ids, x, [0] * 42)
+    assert nearest_neighbours(none.limit(0)).count() == 0 and tomek_links(none.limit(0)).count() == 0
+    assert tomek_links(none).count() == 0
+
+
+def test_jobs_run_without_frauds_and_without_rows(spark, tmp_path):
+    payments = spark.read.parquet(f"{data_dir('odd')}/payments.parquet").filter("is_fraud = 0").limit(40)
+    payments.write.parquet(f"{tmp_path}/legitimate/payments.parquet")
+    payments.limit(0).write.parquet(f"{tmp_path}/empty/payments.parquet")
+    for kind in ("legitimate", "empty"):
+        for job in (rj.nearest_fraud_neighbours, rj.tomek_links, rj.smote_oversample, rj.smote_nc_oversample):
+            assert job(spark, f"{tmp_path}/{kind}").count() == 0
+
+
+def test_compared_pairs_grow_far_slower_than_their_number():
+    rng = np.random.default_rng(3)
+    share = []
+    for rows in (2_000, 32_000):
+        x = rng.normal(size=(rows, 6)) * np.array([1000.0, 300.0, 50.0, 1.0, 1.0, 0.1])
+        tree = neighbours._cuts(x[::4], rows // 50)
+        block = tree.blocks_of(x)
+        for node in range(len(tree.dim) - 1, -1, -1):
+            if tree.left[node] < 0:
+                own = x[block == tree.block[node]]
+                tree.low[node], tree.high[node] = own.min(axis=0), own.max(axis=0)
+            else:
+                ends = [tree.left[node], tree.right[node]]
+                tree.low[node], tree.high[node] = tree.low[ends].min(axis=0), tree.high[ends].max(axis=0)
+        some = x[:200]
+        radius = np.array([np.partition(((x - q) ** 2).sum(axis=1), 6)[6] ** 0.5 for q in some])
+        seen = np.bincount(block)[tree.within(some, radius)[1]].sum()
+        share.append(seen / (len(some) * rows))
+    assert share[1] < share[0] / 5 and share[1] < 0.02
