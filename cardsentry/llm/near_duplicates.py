@@ -116,6 +116,22 @@ def with_collisions(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     return near.select("a", "b", "signature_a", "signature_b").mapInArrow(count, "a bigint, b bigint, same int")
 
 
+def stars(lists: DataFrame, groups: Groups, nodes: DataFrame, percent: int) -> DataFrame:
+    """A pair (a, b) for each class ``b`` in ``lists`` (key, node): the typical class of a list of another group that it agrees with most.
+
+    The class whose lists are the longest ones stands nearest to the rest of
+    each of its lists. So every class costs one pair for each of its lists,
+    however long they are.
+    """
+    shared = lists.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    weight = F.sum("n").over(Window.partitionBy("node"))
+    lists = written(groups.of(lists.join(shared, "key").select("key", "node", weight.alias("weight")), "node", "root"), "lists")
+    typical = lists.groupBy("key").agg(F.max_by(F.struct("node", "root"), F.struct("weight", "node")).alias("a"))
+    first = lists.join(typical, "key").where("root <> a.root").select("a.node", F.col("node").alias("b")).toDF("a", "b")
+    best = with_collisions(first.distinct(), nodes, percent).groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a"))
+    return written(best, "stars")
+
+
 def full_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """(node, shingles) of the classes in ``wanted``, each read from one of its documents."""
     some_doc = keep_ids(nodes.select("node", "row_key"), written(wanted, "near-nodes"), "node").select("row_key").distinct()
@@ -250,6 +266,13 @@ class Groups:
         self.roots = connected(edges if self.roots is None else edges.union(self.roots.toDF("a", "b")))
 
 
+def mixed_bands(groups: Groups, bands: DataFrame) -> DataFrame:
+    """Those of ``bands`` (band, node) that hold classes of different groups, with the group as ``root``."""
+    bands = groups.of(bands, "node", "root")
+    mixed = bands.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
+    return written(bands.join(mixed, "band", "left_semi"), "bands")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, node (its class), component_id and kept.
 
@@ -269,23 +292,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = written(nodes, "classes")
     groups = Groups()
 
-    # The class whose postings are the most common ones stands nearest to the rest of its list.
-    posts = nodes.select("node", F.explode("posts").alias("post"))
-    shared = posts.groupBy("post").agg(F.count("*").alias("n")).where("n > 1")
-    weight = F.sum("n").over(Window.partitionBy("node"))
-    posts = written(posts.join(shared, "post").select("post", "node", weight.alias("weight")), "posts")
-    typical = posts.groupBy("post").agg(F.max_by("node", F.struct("weight", "node")).alias("a"))
-    first = posts.join(typical, "post").where("node <> a").select("a", F.col("node").alias("b"))
-    stars = with_collisions(first.distinct(), nodes, percent).groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a"))
-    stars = written(stars, "stars")
-    ends = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    groups.link(confirmed(stars, full_sets(ends, docs, nodes, words), percent))
+    found = stars(nodes.select(F.explode("posts").alias("key"), "node"), groups, nodes, percent)
+    ends = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    groups.link(confirmed(found, full_sets(ends, docs, nodes, words), percent))
 
     # A pair that is similar enough agrees in some run of coordinates too; these lists are short unless texts are alike.
-    bands = groups.of(nodes.select("node", F.explode("bands").alias("band")), "node", "root")
-    mixed = bands.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    bands = written(bands.join(mixed, "band", "left_semi"), "bands")
+    bands = mixed_bands(groups, nodes.select("node", F.explode("bands").alias("band")))
     sets = full_sets(bands.select("node").distinct(), docs, nodes, words)
+    groups.link(confirmed(stars(bands.select(F.col("band").alias("key"), "node"), groups, nodes, percent), sets, percent))
+    bands = mixed_bands(groups, bands.drop("root"))
     open_pairs = written(with_collisions(able_pairs(groups, nodes, bands, sets, percent), nodes, percent), "open-pairs")
     for most in TESTED_AT_ONCE:
         open_pairs = groups.of(groups.of(open_pairs.select("a", "b", "same"), "a", "root_a"), "b", "root_b").where("root_a <> root_b")
