@@ -14,7 +14,8 @@ from cardsentry.session import scratch_path, ship_package
 
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = b" \t\n\x0b\x0c\r"
-SEGMENT = 1 << 21
+#: Bytes of text that are hashed at once; the arrays of a segment stay in the processor's cache.
+SEGMENT = 1 << 18
 BROADCAST_IDS = 2_000_000
 
 
