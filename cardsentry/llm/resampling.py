@@ -235,7 +235,8 @@ def importance_draw(docs: DataFrame, target: DataFrame, longest: int = 2, percen
     gains = bucket_gains(bucket_counts(texts, head, longest, buckets), bucket_counts(wanted, head, longest, buckets))
     drawn_at = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10).cast("long")
     noise = F.floor(-1000 * F.log(-F.log((F.coalesce(drawn_at, F.lit(0)) + 0.5) / 4294967296.0)))
-    scored = weighted(docs, head, gains, longest).select(
+    # Written first: sorting by ranges reads the scores twice.
+    scored = written(weighted(docs, head, gains, longest), "weights").select(
         "doc_id", "n_features", "weight", (F.col("weight") + noise).alias("score"), (F.col("n_words") < least_words).alias("short"),
     )
     placed, stored = ranked(scored, F.asc("short"), F.desc("score"), F.asc("doc_id"))
