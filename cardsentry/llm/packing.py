@@ -11,12 +11,14 @@ plan, a small table whatever the corpus size, tells every piece its place.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,10 @@ ROWS_PER_RANK_GROUP = 200_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+#: White space this long overflows the stack of ``tiktoken``'s pattern matching from some length on.
+LONG_BLANK = re.compile(r"\s{2000}")
 _encoders: dict[str, tiktoken.Encoding] = {}
+_plain: dict[str, tokenizers.Tokenizer] = {}
 
 
 def encoder(tokenizer_path: str) -> tiktoken.Encoding:
@@ -49,6 +54,15 @@ def encoder(tokenizer_path: str) -> tiktoken.Encoding:
     return _encoders[tokenizer_path]
 
 
+def token_ids(text: str, tokenizer_path: str) -> np.ndarray:
+    """Ids of a text; texts with very long white space are left to the slower ``tokenizers``, which gives the same ids."""
+    if not LONG_BLANK.search(text):
+        return encoder(tokenizer_path).encode_to_numpy(text, allowed_special="all")
+    if tokenizer_path not in _plain:
+        _plain[tokenizer_path] = tokenizers.Tokenizer.from_file(tokenizer_path)
+    return np.array(_plain[tokenizer_path].encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece of at most ``size`` tokens: place in its document and checksum of its ids.
 
@@ -58,12 +72,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder(tokenizer_path)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = token_ids(text.as_py() or "", tokenizer_path).astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 at, piece = 0, 0
                 while at < total:

@@ -49,6 +49,16 @@ def test_packing_places_every_token_once(docs):
     assert packing.packed(docs.limit(0), TOKENIZER).count() == 0
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\t "])
+def test_very_long_white_space_is_encoded_like_any_other(blank):
+    text = "x" + blank * 500_000 + "end"
+    ids = packing.token_ids(text, TOKENIZER).tolist()
+    assert Tokenizer.from_file(TOKENIZER).decode(ids, skip_special_tokens=False) == text
+    for n in (1500, 2500):  # both sides of the length from which the other library takes over
+        text = prose(50, 3) + blank * n + "end " + blank * 3
+        assert packing.token_ids(text, TOKENIZER).tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plan_is_near_the_bound():
     counts = np.zeros(1025, np.int64)
     for length in np.random.default_rng(3).integers(1, 1025, 20_000):
