@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -89,3 +90,20 @@ def test_small_grid_search_ranks_within_family(spark):
     out = tj.select_baseline_model(spark, base, folds=2, grid=grid, parallelism=2).collect()
     assert sorted(r["rank"] for r in out) == [1, 2]
     assert all(r["cv_average_precision"] is not None for r in out)
+
+
+def test_final_model_and_candidates_on_few_trees(spark, monkeypatch):
+    few = lambda s: replace(s, trees=3)
+    for name in ("TUNED", "HAND_TUNED", "HIST", "DEPTH6"):
+        monkeypatch.setattr(tj, name, few(getattr(tj, name)))
+    for name in ("fit_randomised", "fit_forest"):
+        owner = tj if name == "fit_randomised" else md
+        whole = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda rows, *args, whole=whole, name=name, **more: whole(rows, args[0], 4) if name == "fit_randomised" else whole(rows, 4, 5, "balanced"))
+    base = data_dir("odd")
+    row = tj.train_rebalanced_model(spark, base).first()
+    assert row.tp + row.fn == row.test_frauds and row.tp + row.fp + row.fn + row.tn == row.n_test
+    assert row.average_precision >= 2 * row.test_frauds / row.n_test
+    ranked = {r.candidate: r for r in tj.compare_candidate_models(spark, base, parallelism=3).collect()}
+    assert ranked.keys() == set(tj.CANDIDATES) and sorted(r["rank"] for r in ranked.values()) == [1, 2, 3, 4, 5]
+    assert all(r.roc_auc > 0.5 for r in ranked.values())
