@@ -75,3 +75,23 @@ def history_as_of(records: DataFrame, payments: DataFrame, user: F.Column, windo
         "transaction_count_cum": count + 1,
         **{window_column_name(w): F.coalesce(F.col(f"_{w}"), F.lit(0)).cast("bigint") for w in windows},
     }).drop("_who", "_last", *[f"_{c}" for c in (*TOTALS[:3], *windows)])
+
+
+def totals_before(moments: DataFrame, events: DataFrame, values) -> DataFrame:
+    """For each ``user_id, at`` of ``moments`` the sums of ``values`` over the user's ``events`` with a smaller ``at``.
+
+    ``at`` is in epoch microseconds. Events at one instant are summed before
+    they travel; a busy account is spread over its hours.
+    """
+    asked = moments.select("user_id", "at").distinct()
+    known = events.select("user_id", "at", *values).join(asked.select("user_id").distinct(), "user_id", "left_semi")
+    points = known.unionByName(asked.select("*", *[F.lit(0).cast("long").alias(v) for v in values]))
+    points = points.groupBy("user_id", "at").agg(*[F.sum(v).alias(v) for v in values]).withColumn("hour", F.floor(F.col("at") / HOUR))
+    points = write_parquet(points, fresh_output(moments.sparkSession, "history_points"))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    hours, hour = before(Window.partitionBy("user_id").orderBy("hour")), before(Window.partitionBy("user_id", "hour").orderBy("at"))
+    past = points.groupBy("user_id", "hour").agg(*[F.sum(v).alias(v) for v in values])
+    past = past.select("user_id", "hour", *[F.coalesce(F.sum(v).over(hours), F.lit(0)).alias(f"past_{v}") for v in values])
+    within = points.select("user_id", "hour", "at", *[F.coalesce(F.sum(v).over(hour), F.lit(0)).alias(v) for v in values])
+    totals = within.join(past, ["user_id", "hour"]).select("user_id", "at", *[(F.col(v) + F.col(f"past_{v}")).alias(v) for v in values])
+    return totals.join(asked, ["user_id", "at"], "left_semi")

@@ -27,6 +27,7 @@ from cardsentry.operators.encode import impute
 from cardsentry.operators.neighbours import vector_table
 from cardsentry.operators.preprocess import BaselinePreprocessor, exact_medians
 from cardsentry.session import checkpoint_dir
+from cardsentry.sources.artifacts import write_json
 from cardsentry.sources.sinks import fresh_output, read_csv, write_csv, write_parquet
 from cardsentry.sources.tables import distinct_payments, read_table, read_transactions, require_columns, table_path
 
@@ -255,6 +256,52 @@ def backtest_fraud_model(spark: SparkSession, base_dir: str, settings: BoostingS
     return spark.createDataFrame(rows, schema)
 
 
+def retrain_on_judged_payments(
+    spark: SparkSession, base_dir: str, cutoff: str = "2025-01-25T00:00:00Z", model_name: str = "gbt_tuned_v4",
+    output: str | None = None, settings: BoostingSettings = TRAINED,
+) -> DataFrame:
+    """Fit the training recipe on payments and on the posted records judged before ``cutoff``; compare it with the stored model.
+
+    Both are tested on the judged records received from the cutoff on. The new
+    model is written to ``retrained`` under ``output``, and ``in_use`` there names
+    the better one; the stored model stays as it is.
+    """
+    from cardsentry.plans.ingest_jobs import submissions
+
+    output, start = output or fresh_output(spark, "retrained_model"), F.lit(cutoff).cast("timestamp")
+    payments, labels = read_table(spark, base_dir, "payments"), read_table(spark, base_dir, "submission_labels")
+    records = write_parquet(submissions(spark, base_dir), fresh_output(spark, "posted_records"))
+
+    def judged(rows: DataFrame, judgements: DataFrame) -> DataFrame:
+        latest = judgements.groupBy("submission_id").agg(F.max_by("is_fraud", F.struct("labelled_at", "is_fraud")).alias("is_fraud"))
+        return rows.join(latest, "submission_id").drop("submission_id", "received_at")
+
+    early = judged(records.filter(F.col("received_at") < start), labels.filter(F.col("labelled_at") < start))
+    late = write_parquet(judged(records.filter(F.col("received_at") >= start), labels), fresh_output(spark, "test_records"))
+    train = write_parquet(fe.build_serving(payments).unionByName(fe.build_serving(early, past=payments)), fresh_output(spark, "retraining_features"))
+    n_neg, n_pos = splits.class_counts(train)
+    rows, names = vector_table(train, fe.serving_feature_columns())
+    settings = replace(settings, fraud_weight=n_neg / n_pos if n_pos else 1.0)
+    models = {"stored": tr.load_bundle(spark, base_dir, model_name), "retrained": fit_boosted(splits.with_weights(rows, "none"), settings, names)}
+    tr.save_model(spark, models["retrained"], f"{output}/retrained", {"boosting": settings.to_dict(), "cutoff": cutoff})
+
+    scores = [
+        tr.with_margin(fe.build_serving(late, m.settings, past=payments), m).select("transaction_id", F.round("fraud_proba", 6).alias("score"), F.lit(name).alias("candidate"))
+        for name, m in models.items()
+    ]
+    scored = write_parquet(scores[0].unionByName(scores[1]).join(late.select("transaction_id", "is_fraud"), "transaction_id"), fresh_output(spark, "candidate_scores"))
+    areas = {r.candidate: r for r in mt.area_measures(mt.score_steps(scored, ["candidate"]), ["candidate"]).collect()}
+    n_test, frauds = late.agg(F.count(F.lit(1)), F.coalesce(F.sum("is_fraud"), F.lit(0))).first()
+    precision = {name: areas[name].average_precision if name in areas else None for name in models}
+    best = "retrained" if (precision["retrained"] or 0.0) > (precision["stored"] or 0.0) else "stored"
+    write_json(spark, f"{output}/in_use", {"candidate": best, "model": f"{output}/retrained" if best == "retrained" else model_name})
+    out = [
+        (name, int(n_neg + n_pos) if name == "retrained" else None, int(n_test), int(frauds), areas[name].roc_auc if name in areas else None, precision[name], int(name == best))
+        for name in models
+    ]
+    return spark.createDataFrame(out, "candidate string, n_train bigint, n_test bigint, test_frauds bigint, roc_auc double, average_precision double, in_use int")
+
+
 CANDIDATES = ("random_forest", "extra_trees", "hist_boosting", "depth6_boosting", "boosted_trees")
 
 
