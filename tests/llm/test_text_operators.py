@@ -134,9 +134,35 @@ def test_text_rules_match_brute_force(docs):
 
 
 def test_failing_lines_are_removed_from_the_text(spark):
-    texts = ["First line.\n\nAll rights reserved.\nHome | News | Shop | Help\nLast line.", "Nothing to\n\nremove.\n", None]
+    texts = ["First line.\n\nAll rights reserved.\nHome | News | Shop | Help\nLast line.", "Nothing to\n\nremove.\n", None, " \n\n", "\n \nRead more\n\nEnd."]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r.doc_id: r.clean_text for r in quality_rules.text_rules(rows).collect()} == {0: "First line.\n\nLast line.", 1: texts[1], 2: ""}
+    assert {r.doc_id: r.clean_text for r in quality_rules.text_rules(rows).collect()} == {0: "First line.\n\nLast line.", 1: texts[1], 2: "", 3: texts[3], 4: "\n \nEnd."}
+
+
+def test_lines_are_judged_by_several_signs(spark):
+    """Made-up lines: ordinary ones with a symbol, a capital or a menu word stay, menus and notices go."""
+    stay = [
+        "What?", "Why not?", "R&D costs rose.", "# Title", "It fell by 50% in May.", "The Old House By The Sea\nIt stood empty.", "Home\nIs where we live.",
+        "Copyright law changed again.", "Read more books, she said.", "The news about sports came late.", "a line that breaks\nin the middle of a sentence", "3 < 4",
+        "Als Kind Las Anna Gern.", "„Wirklich?“", "Sehr geehrte Damen und Herren,",
+    ]
+    go = [
+        "Home News Sport Weather Login", "Home\nNews\nContact\nLogin", "BUY!! NOW!! CHEAP!!", "the*** best### deals$$$", "Home | News | Shop | Help", "All rights reserved.",
+        "© 2020 Some Company", "Click here to continue!", "We use cookies to improve your visit.", "Copyright 2019-2021 by the authors.", "Licensed under the MIT License.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(stay + go)), "doc_id long, text string")
+    got = {r.doc_id: r.clean_text for r in quality_rules.text_rules(rows).collect()}
+    assert [t for i, t in enumerate(stay + go) if got[i] != (t if i < len(stay) else "")] == []
+
+
+def test_texts_that_lose_too_much_are_rejected(spark):
+    """Made-up texts of sentences with and without a longer menu; one is over a million characters long."""
+    prose = " ".join(f"Sentence number {i} stands here." for i in range(30))
+    menu = "\n".join(f"Home News Sport Weather Page{i}" for i in range(60))
+    texts = {0: prose, 1: f"{prose}\n{menu}", 2: "\n".join(f"Line {i} of a long text." for i in range(60_000)), 3: "", 4: "one two"}
+    rows = spark.createDataFrame([*texts.items(), (0, prose)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.base_failed, r.kept) for r in quality_rules.text_rules(rows).collect())
+    assert got == [(0, False, True), (0, False, True), (1, False, False), (2, False, True), (3, True, False), (4, True, False)]
 
 
 def test_licences_are_named_or_inherited(spark):
