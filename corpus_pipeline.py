@@ -22,21 +22,25 @@ from cardsentry.session import ship_package
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that the quality classifier takes for good ones, unchanged. A null text is judged like an empty one; repeated rows share their verdict."""
     ship_package(spark)
     return quality.accepted(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, unchanged. Blank texts and rows without a doc_id all stay; of rows repeated with the same doc_id and text one stays."""
     ship_package(spark)
     return near_duplicates.deduplicated(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents without any passage of the benchmark, unchanged. Null and empty texts have no words and stay; repeated rows share their verdict."""
     ship_package(spark)
     return decontamination.decontaminated(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """All documents, with a marker in the place of each secret. Null and empty texts stay as they are, and so do all other columns."""
     ship_package(spark)
     return credentials.redacted(docs)
 
