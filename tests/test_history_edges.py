@@ -60,3 +60,13 @@ def test_splitting_busy_users_changes_no_value(spark):
         for c in a.asDict():
             x, y = a[c], b[c]
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (tid, c, x, y)
+
+
+def test_no_row_counts_its_window_anew(spark):
+    import re
+
+    df = spark.createDataFrame([(1, 1, 5.0, "web", 10), (2, 1, 6.0, "web", 20)], "transaction_id long, user_id long, amount double, channel string, _us long")
+    plan = history_features(df)._jdf.queryExecution().analyzed().toString()
+    starts = re.findall(r"RangeFrame, ([^,]+),", plan)
+    # A frame with a moving start costs a busy account the square of its payments.
+    assert starts and all(s.startswith("unboundedpreceding") for s in starts)
