@@ -290,3 +290,15 @@ def test_interaction_index_matches_brute_force():
                     S = set(S)
                     total += w * (v(S | {names[i], names[j]}) - v(S | {names[i]}) - v(S | {names[j]}) + v(S))
             assert abs(got.get((i, j), np.zeros(1))[0]) == pytest.approx(abs(total), abs=1e-9), (i, j)
+
+
+def test_tabled_effects_equal_those_worked_out_for_each_row():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(200, 4))
+    leaves = [tr.Leaf(0.7, [0, 2, 3], [[(0.1, True)], [(0.5, False), (1.5, True)], [(-0.2, False)]], [0.4, 0.3, 0.6]), tr.Leaf(-1.2, [1, 0], [[(0.0, True)], [(0.1, False)]], [0.5, 0.6])]
+    by_row = [None] * len(leaves)
+    for got, want in zip(tr.shap_matrix(x, leaves, 4, 0.25), tr.shap_matrix(x, leaves, 4, 0.25, by_row)):
+        assert np.allclose(got, want, atol=1e-12)
+    got, want = tr.interaction_sums(x, leaves, 4), tr.interaction_sums(x, leaves, 4, by_row)
+    assert got.keys() == want.keys() and all(np.allclose(got[k], want[k], atol=1e-12) for k in want)
+    assert all(len(t[0]) == 2 ** len(leaf.features) for t, leaf in zip(tr.effect_tables(leaves, tr.leaf_effects), leaves))
