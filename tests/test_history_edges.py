@@ -70,3 +70,11 @@ def test_no_row_counts_its_window_anew(spark):
     starts = re.findall(r"RangeFrame, ([^,]+),", plan)
     # A frame with a moving start costs a busy account the square of its payments.
     assert starts and all(s.startswith("unboundedpreceding") for s in starts)
+
+
+def test_only_history_inputs_are_shuffled_by_user(spark):
+    from tests.conftest import data_dir
+
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/payments.parquet")
+    plan = fe.build_serving(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index(" AS dummies") < plan.index("Window [")  # worked out after the windows, so above them in the plan
