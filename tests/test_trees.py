@@ -302,3 +302,10 @@ def test_tabled_effects_equal_those_worked_out_for_each_row():
     got, want = tr.interaction_sums(x, leaves, 4), tr.interaction_sums(x, leaves, 4, by_row)
     assert got.keys() == want.keys() and all(np.allclose(got[k], want[k], atol=1e-12) for k in want)
     assert all(len(t[0]) == 2 ** len(leaf.features) for t, leaf in zip(tr.effect_tables(leaves, tr.leaf_effects), leaves))
+
+
+def test_contributions_come_with_the_model_inputs(spark):
+    b = bundle_from({0: [inner(0, "a", 0.5, 1, 2, 100.0), leaf(1, -1.0, 75.0), leaf(2, 3.0, 25.0)]}, ["a", "b"])
+    rows = spark.createDataFrame([(1, 0.0, 7.0), (2, 1.0, 8.0)], "transaction_id long, a double, b double")
+    got = {r.transaction_id: (r.phi, r.x) for r in tr.shap_values(rows, b, with_inputs=True).collect()}
+    assert got == {1: ([-1.0, 0.0], [0.0, 7.0]), 2: ([3.0, 0.0], [1.0, 8.0])}
