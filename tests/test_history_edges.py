@@ -72,9 +72,10 @@ def test_no_row_counts_its_window_anew(spark):
     assert starts and all(s.startswith("unboundedpreceding") for s in starts)
 
 
-def test_only_history_inputs_are_shuffled_by_user(spark):
+def test_only_history_inputs_are_shuffled_by_user(spark, monkeypatch):
     from tests.conftest import data_dir
 
-    raw = spark.read.parquet(f"{data_dir('sf0.001')}/payments.parquet")
-    plan = fe.build_serving(raw)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index(" AS dummies") < plan.index("Window [")  # worked out after the windows, so above them in the plan
+    seen = []
+    monkeypatch.setattr(fe, "history_features", lambda df, *args, **named: seen.extend(df.columns) or history_features(df, *args, **named))
+    fe.build_serving(spark.read.parquet(f"{data_dir('sf0.001')}/payments.parquet"))
+    assert "user_id" in seen and not {"dummies", "hour_local", "is_new_account"} & set(seen)
