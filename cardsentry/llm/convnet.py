@@ -7,15 +7,19 @@ logistic score. Training follows the gradient through those answers only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import copy
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import keep_ids
+from cardsentry.llm.common import BROADCAST_IDS, row_blocks, text_bytes, written
 
 LEAST_STEPS = 500
+#: How often all labelled documents are gone through after the first fit, and how fast the model then moves.
+ROUNDS, LATER_RATE = 2, 0.002
 
 
 class ConvNet:
@@ -30,6 +34,12 @@ class ConvNet:
             self.parts[f"bias{w}"] = np.zeros(filters)
         self.parts = {k: v.astype(np.float32) for k, v in self.parts.items()}
 
+    def with_parts(self, parts: dict[str, np.ndarray]) -> ConvNet:
+        """A model of the same shape with copies of ``parts``."""
+        other = copy.copy(self)
+        other.parts = {k: v.copy() for k, v in parts.items()}
+        return other
+
     def _blocks(self, ids: np.ndarray) -> np.ndarray:
         """Symbol numbers in rows of one block, padded with symbol 0 to the widest filter."""
         n = max(max(self.widths), -(-len(ids) // self.step))
@@ -61,12 +71,12 @@ class ConvNet:
         pooled, _ = self._pooled(self._blocks(ids))
         return float(1 / (1 + np.exp(-np.clip(pooled @ self.parts["out"] + self.parts["prior"][0], -30, 30))))
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 4, batch: int = 16, rate: float = 0.01, seed: int = 2) -> ConvNet:
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 4, batch: int = 16, rate: float = 0.01, seed: int = 2, least_steps: int = LEAST_STEPS) -> ConvNet:
         """Minimise the logistic loss: Adam for the filters, Adagrad for the embeddings that a batch touches.
 
-        Few texts are gone through more often, to make ``LEAST_STEPS`` steps.
+        Few texts are gone through more often, to make ``least_steps`` steps.
         """
-        epochs = max(epochs, -(-LEAST_STEPS * batch // max(len(texts), 1)))
+        epochs = max(epochs, -(-least_steps * batch // max(len(texts), 1)))
         rng = np.random.default_rng(seed)
         dense = [k for k in self.parts if k != "embedding"]
         moments = {k: (np.zeros_like(self.parts[k]), np.zeros_like(self.parts[k])) for k in dense}
@@ -113,8 +123,8 @@ class ConvNet:
             yield seen.ravel(), through.reshape(seen.size, -1)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, folds: int, held_out: int, rows: int) -> list:
-    """At most ``rows`` labelled documents (text, lang, label), as many of either label as there are.
+def labelled_documents(docs: DataFrame, labels: DataFrame, column: str, folds: int, held_out: int) -> DataFrame:
+    """All labelled documents (doc_id, text, lang, label), written once.
 
     Documents whose crc32(doc_id) leaves ``held_out`` by ``folds`` are never
     among them. Of several labels of a document the most frequent counts, 1 in
@@ -122,7 +132,60 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, folds: int,
     """
     votes = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.avg(column).alias("share"))
     votes = votes.where(F.crc32(F.col("doc_id").cast("string")) % folds != held_out).select("doc_id", (F.col("share") >= 0.5).cast("int").alias("label"))
-    picked = [votes.where(f"label = {k}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2) for k in (0, 1)]
-    chosen = picked[0].union(picked[1])
-    texts = keep_ids(docs.select("doc_id", "text", "lang"), chosen.select("doc_id"), "doc_id")
-    return texts.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text", "lang", "label").collect()
+    few = votes.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return written(docs.select("doc_id", "text", "lang").join(F.broadcast(votes) if few else votes, "doc_id"), "labelled")
+
+
+def first_documents(labelled: DataFrame, rows: int) -> list:
+    """Up to ``rows`` documents (text, lang, label) to start a model from, as many of either label as there are."""
+    order = [F.xxhash64("doc_id"), "doc_id", "text"]
+    halves = [labelled.where(f"label = {k}").orderBy(*order).limit(rows // 2) for k in (0, 1)]
+    return halves[0].union(halves[1]).orderBy(*order).select("text", "lang", "label").collect()
+
+
+def added_up(rows: DataFrame, vectors: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray | None:
+    """Sum of the float vectors that ``vectors`` makes of each task's rows; executors add most of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = (b for b in batches if b.num_rows)
+        first = next(filled, None)
+        if first is not None:
+            found = vectors(b for part in ([first], filled) for b in part)
+            yield pa.RecordBatch.from_arrays([pa.array([found.astype(np.float32).tobytes()], pa.binary())], names=["vector"])
+
+    sums = rows.mapInArrow(run, "vector binary").rdd.map(lambda r: np.frombuffer(bytes(r.vector), np.float32).astype(np.float64))
+    total = sums.treeAggregate(None, lambda a, b: b if a is None else a + b, lambda a, b: a if b is None else b if a is None else a + b, depth=3)
+    return total
+
+
+def fit_on_all(model: ConvNet, labelled: DataFrame, encode: Callable[[], Callable[[np.ndarray, np.ndarray], list[np.ndarray]]]) -> ConvNet:
+    """Go on fitting ``model`` with every row of ``labelled``, in parallel.
+
+    Each task moves its own copy of the model along its documents, block by
+    block. The copies' changes are averaged; the embedding of a symbol changes
+    by the average over the tasks that have seen it.
+    """
+    empty = model.with_parts({})
+    for _ in range(ROUNDS):
+        sent = labelled.sparkSession.sparkContext.broadcast(model.parts)
+
+        def changes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            own, symbols_of, rows = empty.with_parts(sent.value), encode(), 0
+            for batch in batches:
+                for part in row_blocks(batch, "text"):
+                    rows += part.num_rows
+                    own.fit(symbols_of(*text_bytes(part.column(0))), part.column(1).to_numpy(), epochs=1, rate=LATER_RATE, least_steps=0)
+            change = np.concatenate([(own.parts[k] - sent.value[k]).ravel() for k in sent.value])
+            moved = np.concatenate([np.repeat((own.parts[k] != sent.value[k]).any(axis=1), own.parts[k].shape[1]) if k == "embedding" else np.ones(own.parts[k].size, bool) for k in sent.value])
+            return np.concatenate([change * rows, moved * np.float32(rows)])
+
+        total = added_up(labelled.select("text", "label"), changes)
+        if total is None:
+            break
+        change, weight = total.reshape(2, -1)
+        at = 0
+        for k, part in model.parts.items():
+            here = slice(at, at + part.size)
+            part += (change[here] / np.maximum(weight[here], 1)).reshape(part.shape).astype(np.float32)
+            at += part.size
+    return model

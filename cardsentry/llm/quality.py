@@ -11,21 +11,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.llm.common import documents, text_bytes
-from cardsentry.llm.convnet import ConvNet, labelled_sample
+from cardsentry.llm.convnet import ConvNet, first_documents, fit_on_all, labelled_documents
 
-TRAINING_ROWS = 4000
+#: Labelled documents that a model starts from, before all of them are used.
+FIRST_ROWS = 4000
 FOLDS, HELD_OUT = 4, 2
 ACCEPTED = 0.7
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ConvNet:
-    """Fit on at most ``rows`` labelled documents outside the held-out fold; without any, every score is 0.5."""
-    sample = labelled_sample(docs, labels, "quality", FOLDS, HELD_OUT, rows)
+def text_symbols(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """The bytes of each text."""
+    return [data[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = FIRST_ROWS) -> ConvNet:
+    """Fit on all labelled documents outside the held-out fold; without any, every score is 0.5.
+
+    The first ``rows`` of them give a model to start from. If there are more,
+    all of them then shape it further.
+    """
+    labelled = labelled_documents(docs, labels, "quality", FOLDS, HELD_OUT)
+    first = first_documents(labelled, rows)
     model = ConvNet(symbols=256, dims=8, widths=(2, 4), filters=16, step=4)
-    if not sample:
+    if not first:
         model.parts["out"][:] = 0
         return model
-    return model.fit([np.frombuffer((r.text or "").encode(), np.uint8) for r in sample], np.array([r.label for r in sample]))
+    model.fit(text_symbols(*text_bytes(pa.array([r.text for r in first], pa.string()))), np.array([r.label for r in first]))
+    return fit_on_all(model, labelled, lambda: text_symbols) if labelled.count() > len(first) else model
 
 
 def with_quality(docs: DataFrame, model: ConvNet, keep_text: bool = True) -> DataFrame:

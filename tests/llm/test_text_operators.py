@@ -203,3 +203,15 @@ def test_classifiers_learn_from_labels(spark, tmp_path, module, column):
     assert len(rows) == 402 and all(0 <= r.score <= 1 for r in rows)
     held_out = [r for r in rows if r.held_out and r.doc_id < 400]
     assert sum(r.predicted == r.doc_id % 2 for r in held_out) >= 0.95 * len(held_out)
+
+
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """Made-up texts; label 1 marks those with one of 40 words, far more than the documents that a model starts from can show."""
+    ship_package(spark)
+    signs = [f"zz{chr(97 + i % 26)}{chr(97 + i // 26)}qx" for i in range(40)]
+    texts = [f"{prose(30, i)} {signs[i // 2 % 40] if i % 2 else ''} {prose(10, i + 900)}" for i in range(960)]
+    docs = spark.createDataFrame([(i, t, "en", "s", None, "own") for i, t in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(960)], "doc_id long, toxic int")
+    model, _ = toxicity.train_toxicity_model(docs, labels, rows=20)
+    scores = toxicity.toxicity_scores(docs, model).collect()
+    assert sum((r.score >= toxicity.FLAGGED) == (r.doc_id % 2 == 1) for r in scores) >= 0.95 * len(scores)
