@@ -309,3 +309,16 @@ def test_contributions_come_with_the_model_inputs(spark):
     rows = spark.createDataFrame([(1, 0.0, 7.0), (2, 1.0, 8.0)], "transaction_id long, a double, b double")
     got = {r.transaction_id: (r.phi, r.x) for r in tr.shap_values(rows, b, with_inputs=True).collect()}
     assert got == {1: ([-1.0, 0.0], [0.0, 7.0]), 2: ([3.0, 0.0], [1.0, 8.0])}
+
+
+def test_model_inputs_come_in_order_from_one_lookup(spark):
+    rows = spark.createDataFrame([(1, 2.5, {"c_1": 1, "c_30": 1}), (2, None, {}), (3, 1.0, None)], "transaction_id long, amount double, dummies map<string,int>")
+    names = ["c_30", "amount", *[f"c_{i}" for i in range(30)], "unknown"]
+    got = rows.select("transaction_id", tr.input_vector(rows, names).alias("x"))
+    assert {r.transaction_id: r.x for r in got.collect()} == {
+        1: [1.0, 2.5, 0.0, 1.0, *[0.0] * 29], 2: [0.0, None, *[0.0] * 31], 3: [0.0, 1.0, *[0.0] * 31],
+    }
+    # A lookup for each name makes code that is too long to be compiled.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("dummies") < 10
+    plain = rows.drop("dummies")
+    assert plain.select(tr.input_vector(plain, ["c_1", "amount"]).alias("x")).first().x == [0.0, 2.5]
