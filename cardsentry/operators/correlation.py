@@ -39,33 +39,51 @@ def _partial_sums(x: np.ndarray, shift: np.ndarray, pairs):
     return n[ia, ib], s[ia, ib], s[ib, ia], q[ia, ib], q[ib, ia], c[ia, ib]
 
 
-def pearson_pairs(df: DataFrame, exprs: dict, pairs=None) -> DataFrame:
+def _values(batch: pa.RecordBatch, d: int) -> np.ndarray:
+    return batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(batch.num_rows, d)
+
+
+def _means(vec: DataFrame, d: int) -> np.ndarray:
+    """Mean of the present values at each place of ``x``, 0 where there are none."""
+
+    def run(batches):
+        n, total = np.zeros(d, np.int64), np.zeros(d)
+        for batch in batches:
+            x = _values(batch, d)
+            n += (~np.isnan(x)).sum(axis=0)
+            total += np.nansum(x, axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(d, dtype=np.int32)), pa.array(n), pa.array(total)], names=["i", "n", "total"])
+
+    sums = vec.mapInArrow(run, "i int, n long, total double").groupBy("i").agg(F.try_divide(F.sum("total"), F.sum("n")).alias("mean"))
+    means = np.zeros(d)
+    for r in sums.collect():
+        means[r["i"]] = r["mean"] or 0.0
+    return means
+
+
+def pearson_pairs(df: DataFrame, exprs: dict, pairs=None, more: dict | None = None) -> DataFrame:
     """``(column_a, column_b, n, r)`` for the requested ordered pairs of named expressions.
 
-    ``exprs`` maps a name to a numeric column expression; ``pairs`` is a list
+    ``exprs`` maps a name to a numeric column expression, and ``more`` a tuple
+    of names to one expression for the array of their values; ``pairs`` is a list
     of ``(name_a, name_b)`` (default: every ordered pair, diagonal included).
     NULL and NaN values are missing. ``r`` is NULL when fewer than two rows
     are complete or either side is constant on them.
     """
     ship_package(df.sparkSession)
-    names = list(exprs)
+    names = [*exprs, *(name for many in more or {} for name in many)]
     pos = {c: i for i, c in enumerate(names)}
     wanted = pairs if pairs is not None else [(a, b) for a in names for b in names]
     unordered = sorted({tuple(sorted((pos[a], pos[b]))) for a, b in wanted})
     pair_arr = np.array(unordered, dtype=np.int64).reshape(-1, 2)
-    values = [F.when(~F.isnan(e.cast("double")), e.cast("double")).alias(f"_c{i}") for i, e in enumerate(exprs.values())]
-    staged = df.select(*values)
-    means = staged.agg(*[F.avg(f"_c{i}").alias(f"_m{i}") for i in range(len(names))]).first()
-    shift = np.array([means[f"_m{i}"] if means[f"_m{i}"] is not None else 0.0 for i in range(len(names))])
-    vec = staged.select(F.array(*[F.col(f"_c{i}") for i in range(len(names))]).alias("x"))
+    vec = df.select(F.concat(F.array(*[e.cast("double") for e in exprs.values()]), *(more or {}).values()).alias("x"))
     d = len(names)
+    shift = _means(vec, d)
 
     def run(batches):
         acc = None
         for batch in batches:
-            col = batch.column(0)
-            x = col.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(col), d)
-            part = _partial_sums(x, shift, pair_arr)
+            part = _partial_sums(_values(batch, d), shift, pair_arr)
             acc = part if acc is None else tuple(u + v for u, v in zip(acc, part))
         if acc is None:
             return

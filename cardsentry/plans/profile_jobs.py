@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators import profile as pf
+from cardsentry.operators.features import dummy_values
 from cardsentry.operators.quantiles import smallest_distinct
 from cardsentry.sources.sinks import fresh_output, write_parquet
 from cardsentry.sources.tables import read_payments
@@ -279,11 +280,9 @@ def label_correlations(features: DataFrame, label: str = "is_fraud", exclude=("t
         keys = sorted(r["k"] for r in key_rows)
     from cardsentry.operators.correlation import pearson_pairs
 
-    cols = {c: F.col(c) for c in numeric}
-    cols.update({k: F.coalesce(F.col("dummies").getItem(k), F.lit(0)) for k in keys})
-    names = list(cols)
-    cols["__label__"] = F.col(label)
-    pairs = pearson_pairs(features, cols, [(c, "__label__") for c in names])
+    cols = {**{c: F.col(c) for c in numeric}, "__label__": F.col(label)}
+    dummies = {tuple(keys): dummy_values(keys)} if keys else {}
+    pairs = pearson_pairs(features, cols, [(c, "__label__") for c in [*numeric, *keys]], dummies)
     return pairs.select(F.col("column_a").alias("feature"), "r").filter(F.col("r").isNotNull())
 
 

@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,16 @@ def test_profile_sections_cover_every_part(spark):
 def test_density_without_spread_gives_no_rows(spark):
     df = spark.createDataFrame([(1.0,), (1.0,)], "amount double")
     assert pf.densities(df, ["amount"]).count() == 0
+
+
+def test_label_correlations_pass_over_all_columns_at_once(spark, monkeypatch):
+    rows = [(i, i % 3 == 0, float(i % 7) if i % 5 else None, {f"c_{i % 30}": 1}) for i in range(300)]
+    feats = spark.createDataFrame([(i, int(y), x, d) for i, y, x, d in rows], "transaction_id long, is_fraud int, amount double, dummies map<string,int>")
+    seen, select = [], type(feats).select
+    monkeypatch.setattr(type(feats), "select", lambda self, *cols: seen.append(select(self, *cols)) or seen[-1])
+    got = {r["feature"]: r["r"] for r in pj.label_correlations(feats).collect()}
+    want = pd.DataFrame({"amount": [x for _, _, x, _ in rows], **{f"c_{k}": [float(i % 30 == k) for i in range(300)] for k in range(30)}}, dtype=float)
+    want = want.corrwith(pd.Series([float(y) for _, y, _, _ in rows]))
+    assert got == pytest.approx(want.to_dict())
+    # A lookup for each category makes code that is too long to be compiled.
+    assert max(df._jdf.queryExecution().optimizedPlan().toString().count("dummies") for df in seen) < 10
