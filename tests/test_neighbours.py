@@ -124,3 +124,12 @@ def test_compared_pairs_grow_far_slower_than_their_number():
         seen = np.bincount(block)[tree.within(some, radius)[1]].sum()
         share.append(seen / (len(some) * rows))
     assert share[1] < share[0] / 5 and share[1] < 0.02
+
+
+def test_vectors_look_up_all_categories_at_once(spark):
+    rows = [(i, float(i), {f"c_{i:02}": 1}) for i in range(30)]
+    feats = spark.createDataFrame(rows, "transaction_id long, amount double, dummies map<string,int>")
+    table, names = neighbours.vector_table(feats, ["amount"])
+    assert names == ["amount", *[f"c_{i:02}" for i in range(30)]]
+    assert all(r.vec == [float(r.transaction_id), *[float(i == r.transaction_id) for i in range(30)]] for r in table.collect())
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("dummies") < 10
