@@ -8,6 +8,7 @@ logistic score. Training follows the gradient through those answers only.
 from __future__ import annotations
 
 import copy
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from cardsentry.llm.common import BROADCAST_IDS, row_blocks, text_bytes, written
 LEAST_STEPS = 500
 #: How often all labelled documents are gone through after the first fit, and how fast the model then moves.
 ROUNDS, LATER_RATE = 2, 0.002
+#: Numbers of a vector that are added up in one piece.
+SLICE = 1 << 16
 
 
 class ConvNet:
@@ -143,19 +146,24 @@ def first_documents(labelled: DataFrame, rows: int) -> list:
     return halves[0].union(halves[1]).orderBy(*order).select("text", "lang", "label").collect()
 
 
-def added_up(rows: DataFrame, vectors: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray | None:
-    """Sum of the float vectors that ``vectors`` makes of each task's rows; executors add most of them."""
+def added_up(rows: DataFrame, vectors: Callable[[Iterator[pa.RecordBatch]], np.ndarray], last: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray | None:
+    """Sum of the pairs of vectors (2, n) that ``vectors`` makes of each task's rows.
+
+    Executors add them slice by slice and apply ``last`` to each sum, so the
+    driver holds the result once, however many tasks there are.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = (b for b in batches if b.num_rows)
         first = next(filled, None)
         if first is not None:
-            found = vectors(b for part in ([first], filled) for b in part)
-            yield pa.RecordBatch.from_arrays([pa.array([found.astype(np.float32).tobytes()], pa.binary())], names=["vector"])
+            found = vectors(itertools.chain([first], filled)).astype(np.float32)
+            for at in range(0, found.shape[1], SLICE):
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([found[:, at : at + SLICE].tobytes()], pa.binary())], names=["at", "part"])
 
-    sums = rows.mapInArrow(run, "vector binary").rdd.map(lambda r: np.frombuffer(bytes(r.vector), np.float32).astype(np.float64))
-    total = sums.treeAggregate(None, lambda a, b: b if a is None else a + b, lambda a, b: a if b is None else b if a is None else a + b, depth=3)
-    return total
+    slices = rows.mapInArrow(run, "at long, part binary").rdd.map(lambda r: (r.at, np.frombuffer(r.part, np.float32).reshape(2, -1)))
+    sums = sorted(slices.reduceByKey(np.add).mapValues(last).collect(), key=lambda x: x[0])
+    return np.concatenate([part for _, part in sums], axis=-1) if sums else None
 
 
 def fit_on_all(model: ConvNet, labelled: DataFrame, encode: Callable[[], Callable[[np.ndarray, np.ndarray], list[np.ndarray]]]) -> ConvNet:
@@ -177,15 +185,12 @@ def fit_on_all(model: ConvNet, labelled: DataFrame, encode: Callable[[], Callabl
                     own.fit(symbols_of(*text_bytes(part.column(0))), part.column(1).to_numpy(), epochs=1, rate=LATER_RATE, least_steps=0)
             change = np.concatenate([(own.parts[k] - sent.value[k]).ravel() for k in sent.value])
             moved = np.concatenate([np.repeat((own.parts[k] != sent.value[k]).any(axis=1), own.parts[k].shape[1]) if k == "embedding" else np.ones(own.parts[k].size, bool) for k in sent.value])
-            return np.concatenate([change * rows, moved * np.float32(rows)])
+            return np.stack([change * rows, moved * np.float32(rows)])
 
-        total = added_up(labelled.select("text", "label"), changes)
-        if total is None:
-            break
-        change, weight = total.reshape(2, -1)
+        change = added_up(labelled.select("text", "label"), changes, lambda both: both[0] / np.maximum(both[1], 1))
+        sent.destroy()
         at = 0
-        for k, part in model.parts.items():
-            here = slice(at, at + part.size)
-            part += (change[here] / np.maximum(weight[here], 1)).reshape(part.shape).astype(np.float32)
+        for part in model.parts.values():
+            part += change[at : at + part.size].reshape(part.shape)
             at += part.size
     return model

@@ -93,10 +93,10 @@ def start_from_log_odds(model: ConvNet, labelled: DataFrame) -> None:
                 for words, label in zip(word_buckets(*text_bytes(part.column(0)), hashers), part.column(1).to_pylist()):
                     seen[label, np.unique(words)] += 1
                     seen[label, BUCKETS] += 1
-        return seen.ravel()
+        return seen
 
     counts = added_up(labelled.select("text", "label"), count)
-    counts = np.zeros((2, BUCKETS + 1)) if counts is None else counts.reshape(2, -1)
+    counts = np.zeros((2, BUCKETS + 1)) if counts is None else counts.astype(float)
     seen, total = counts[:, :BUCKETS] + 0.5, counts[:, BUCKETS] + 1.0
     odds = np.log(seen[1] / total[1]) - np.log(seen[0] / total[0])
     odds = odds / np.sqrt(1 / seen[0] + 1 / seen[1]) * (seen[0] + seen[1] > 1)
