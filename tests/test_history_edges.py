@@ -72,6 +72,15 @@ def test_no_row_counts_its_window_anew(spark):
     assert starts and all(s.startswith("unboundedpreceding") for s in starts)
 
 
+def test_splitting_busy_users_reads_the_others_once(spark):
+    rows = [(i, 1 if i < 8 else i, 5.0, "web", i * 10) for i in range(12)]
+    df = spark.createDataFrame(rows, "transaction_id long, user_id long, amount double, channel string, _us long")
+    out = history_features(df, segment_rows=3)
+    # Users that are not split must not pay for those that are.
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    assert {r.transaction_id: r.user_tx_count for r in out.collect()} == {i: i if i < 8 else 0 for i in range(12)}
+
+
 def test_only_history_inputs_are_shuffled_by_user(spark, monkeypatch):
     from tests.conftest import data_dir
 
