@@ -88,3 +88,15 @@ def test_only_history_inputs_are_shuffled_by_user(spark, monkeypatch):
     monkeypatch.setattr(fe, "history_features", lambda df, *args, **named: seen.extend(df.columns) or history_features(df, *args, **named))
     fe.build_serving(spark.read.parquet(f"{data_dir('sf0.001')}/payments.parquet"))
     assert "user_id" in seen and not {"dummies", "hour_local", "is_new_account"} & set(seen)
+
+
+def test_case_files_read_only_payments_of_their_users(spark, monkeypatch):
+    from cardsentry.plans import model_jobs
+    from tests.conftest import data_dir
+
+    seen, build = [], fe.build_serving
+    monkeypatch.setattr(fe, "build_serving", lambda df, *args, **named: seen.append(df) or build(df, *args, **named))
+    assert model_jobs.explain_transactions(spark, data_dir("sf0.001")).count() == 10
+    # A join would come after repeats are collapsed, and shuffle the whole table first.
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan and "Join" not in plan
